@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 
@@ -12,6 +13,8 @@ TABLES = ["track_points", "trajectory_lines", "recordings", "road_sites", "arriv
 def duck(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{folder}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
     return con.execute(sql).fetchall(), [d[0] for d in con.description]

@@ -23,9 +23,13 @@ def finite_or_null(c: Column | str) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Finite double from text, or null for junk, empty, non-finite or overflowing values."""
+    """Finite double from text, or null for junk, empty, non-finite or overflowing values.
+
+    Only plain decimal numerals reach the cast, so the only non-finite result is an overflow
+    to infinity, which the bound test turns into null.
+    """
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return finite_or_null(value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def truncate_to_long(c: Column) -> Column:

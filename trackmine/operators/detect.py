@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackmine.config import FT_TO_M, DetectConfig
 from trackmine.functions.numeric import round_half_even, safe_div
+from trackmine.operators.clean import CLEAN_TRACKS_SQL
 from trackmine.schemas import EVENT_COLUMNS, SCENARIO_TYPES
 
 TRACK = ["recording_id", "Vehicle_ID"]
@@ -356,3 +357,139 @@ def write_events(events: DataFrame, path: str) -> None:
         .partitionBy("scenario_type", "recording_id")
         .parquet(path)
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over a ``track_points`` view, written with correlated subqueries over
+# frame ranges instead of window frames and bucketed joins, as an independent statement of
+# what the detectors return.
+
+
+_W = "WINDOW w AS (PARTITION BY recording_id, Vehicle_ID ORDER BY Frame_ID)"
+
+LEADER_MATCHES_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL})
+SELECT e.recording_id, e.Vehicle_ID AS ego_id, e.Frame_ID AS frame, e.Preceding AS leader_id,
+       e.Lane_ID AS ego_lane, l.Lane_ID AS leader_lane, e.y_m AS ego_y_m, l.y_m AS leader_y_m,
+       e.speed_ms AS ego_speed_ms, l.speed_ms AS leader_speed_ms, abs(l.y_m - e.y_m) AS gap_m
+FROM clean e JOIN clean l
+  ON l.recording_id = e.recording_id AND l.Vehicle_ID = e.Preceding AND l.Frame_ID = e.Frame_ID
+WHERE e.Preceding <> 0
+"""
+
+LEADER_RUNS_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}),
+led AS (
+  SELECT recording_id, Vehicle_ID, Frame_ID, Preceding, Lane_ID, y_m, speed_ms,
+         CASE WHEN lag(Preceding) OVER w = Preceding THEN 0 ELSE 1 END AS new_run
+  FROM clean WHERE Preceding <> 0 {_W}),
+runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY recording_id, Vehicle_ID ORDER BY Frame_ID
+                               ROWS UNBOUNDED PRECEDING) AS run
+  FROM led),
+m AS (
+  SELECT r.*, l.Lane_ID AS l_lane, l.y_m AS l_y FROM runs r LEFT JOIN clean l
+    ON l.recording_id = r.recording_id AND l.Vehicle_ID = r.Preceding AND l.Frame_ID = r.Frame_ID)
+SELECT recording_id, Vehicle_ID AS ego_id, min(Preceding) AS leader_id, min(Frame_ID) AS start_frame,
+       max(Frame_ID) AS end_frame, count(*) AS run_rows, count(l_y) AS matched_rows,
+       avg(CASE WHEN l_y IS NOT NULL THEN CAST(Lane_ID = l_lane AS DOUBLE) END) AS same_lane_ratio,
+       avg(CASE WHEN l_y IS NOT NULL THEN abs(l_y - y_m) END) AS mean_gap_m,
+       avg(CASE WHEN l_y IS NOT NULL AND speed_ms > 1.0 THEN abs(l_y - y_m) / speed_ms END) AS mean_thw_s,
+       count(CASE WHEN l_y IS NOT NULL AND speed_ms > 1.0 THEN 1 END) AS moving_rows
+FROM m GROUP BY recording_id, Vehicle_ID, run
+"""
+
+CAR_FOLLOWING_SQL = f"""
+SELECT recording_id, 'car_following' AS scenario_type, ego_id, start_frame, end_frame, leader_id,
+       run_rows AS duration_frames, round_even(mean_gap_m * 100, 0) / 100 AS avg_gap_m,
+       CASE WHEN moving_rows = 0 THEN 0.0 ELSE round_even(mean_thw_s * 100, 0) / 100 END AS avg_thw_s
+FROM ({LEADER_RUNS_SQL})
+WHERE run_rows >= 30 AND matched_rows >= 30 AND same_lane_ratio >= 0.8 AND mean_gap_m <= 80
+  AND (moving_rows = 0 OR mean_thw_s BETWEEN 0.5 AND 4.0)
+"""
+
+RAMP_TRANSITIONS_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}),
+t AS (SELECT recording_id, Vehicle_ID, Frame_ID, Lane_ID, lead(Lane_ID) OVER w AS next_lane,
+             lead(Frame_ID) OVER w AS next_frame FROM clean {_W})
+SELECT t.recording_id, t.Vehicle_ID AS ego_id, t.Frame_ID AS start_frame, t.next_frame AS end_frame,
+       t.Lane_ID AS from_lane, t.next_lane AS to_lane,
+       0.3048 * coalesce((SELECT sum(c.lateral_disp) FROM clean c
+                          WHERE c.recording_id = t.recording_id AND c.Vehicle_ID = t.Vehicle_ID
+                            AND c.Frame_ID BETWEEN t.Frame_ID - 50 AND t.next_frame), 0) AS lateral_sum_m
+FROM t WHERE t.Lane_ID = 6 AND t.next_lane BETWEEN 1 AND 5
+"""
+
+ONRAMP_MERGE_SQL = f"""
+SELECT recording_id, 'onramp_merge' AS scenario_type, ego_id, start_frame, end_frame, from_lane,
+       to_lane, round_even(lateral_sum_m * 100, 0) / 100 AS lateral_disp_m
+FROM ({RAMP_TRANSITIONS_SQL}) WHERE lateral_sum_m >= 1.5
+QUALIFY row_number() OVER (PARTITION BY recording_id, ego_id ORDER BY start_frame) = 1
+"""
+
+LEADER_CHANGES_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}),
+c AS (SELECT recording_id, Vehicle_ID, Frame_ID, Preceding, lag(Preceding) OVER w AS prev FROM clean {_W}),
+s AS (
+  SELECT c.recording_id, c.Vehicle_ID AS ego_id, c.Frame_ID AS cutin_frame, c.prev AS old_leader_id,
+         c.Preceding AS new_leader_id,
+         (SELECT avg(e.speed_ms) FROM clean e WHERE e.recording_id = c.recording_id
+            AND e.Vehicle_ID = c.Vehicle_ID AND e.Frame_ID BETWEEN c.Frame_ID - 20 AND c.Frame_ID) AS speed_before_ms,
+         (SELECT avg(e.speed_ms) FROM clean e WHERE e.recording_id = c.recording_id
+            AND e.Vehicle_ID = c.Vehicle_ID AND e.Frame_ID BETWEEN c.Frame_ID AND c.Frame_ID + 30) AS speed_after_ms
+  FROM c WHERE c.prev IS NOT NULL AND c.Preceding <> 0 AND c.Preceding <> c.prev)
+SELECT *, speed_before_ms - speed_after_ms AS speed_drop_ms FROM s
+"""
+
+CUTTER_LANE_USE_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}),
+ch AS ({LEADER_CHANGES_SQL}),
+u AS (
+  SELECT ch.*,
+    (SELECT count(*) FROM clean k WHERE k.recording_id = ch.recording_id AND k.Vehicle_ID = ch.new_leader_id
+       AND k.Frame_ID BETWEEN ch.cutin_frame - 10 AND ch.cutin_frame + 10) AS cutter_rows,
+    (SELECT count(DISTINCT k.Lane_ID) FROM clean k WHERE k.recording_id = ch.recording_id
+       AND k.Vehicle_ID = ch.new_leader_id
+       AND k.Frame_ID BETWEEN ch.cutin_frame - 10 AND ch.cutin_frame + 10) AS lanes_used
+  FROM ch)
+SELECT recording_id, ego_id, cutin_frame, new_leader_id AS cutter_id, cutter_rows, lanes_used,
+       lanes_used > 1 AS changed_lane
+FROM u
+"""
+
+LANE_CUTIN_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}),
+ch AS ({LEADER_CHANGES_SQL}),
+lu AS ({CUTTER_LANE_USE_SQL})
+SELECT ch.recording_id, 'lane_cutin' AS scenario_type, ch.ego_id, ch.cutin_frame - 20 AS start_frame,
+       ch.cutin_frame + 30 AS end_frame, ch.new_leader_id AS cutter_id, ch.old_leader_id, ch.cutin_frame,
+       round_even(ch.speed_drop_ms * 1000, 0) / 1000 AS speed_drop_ms,
+       CASE WHEN e.Space_Headway * 0.3048 > 0 THEN round_even(e.Space_Headway * 0.3048 * 100, 0) / 100 END
+         AS gap_after_m
+FROM ch
+JOIN lu ON lu.recording_id = ch.recording_id AND lu.ego_id = ch.ego_id AND lu.cutin_frame = ch.cutin_frame
+JOIN clean e ON e.recording_id = ch.recording_id AND e.Vehicle_ID = ch.ego_id AND e.Frame_ID = ch.cutin_frame
+WHERE lu.changed_lane AND ch.speed_drop_ms >= 1.0
+"""
+
+ALL_EVENTS_SQL = f"""
+WITH u AS (
+  SELECT recording_id, scenario_type, ego_id, start_frame, end_frame, leader_id, duration_frames,
+         avg_gap_m, avg_thw_s, NULL::BIGINT AS from_lane, NULL::BIGINT AS to_lane,
+         NULL::DOUBLE AS lateral_disp_m, NULL::BIGINT AS cutter_id, NULL::BIGINT AS old_leader_id,
+         NULL::BIGINT AS cutin_frame, NULL::DOUBLE AS speed_drop_ms, NULL::DOUBLE AS gap_after_m, 1 AS o
+  FROM ({CAR_FOLLOWING_SQL})
+  UNION ALL
+  SELECT recording_id, scenario_type, ego_id, start_frame, end_frame, NULL, NULL, NULL, NULL, from_lane,
+         to_lane, lateral_disp_m, NULL, NULL, NULL, NULL, NULL, 2 FROM ({ONRAMP_MERGE_SQL})
+  UNION ALL
+  SELECT recording_id, scenario_type, ego_id, start_frame, end_frame, NULL, NULL, NULL, NULL, NULL,
+         NULL, NULL, cutter_id, old_leader_id, cutin_frame, speed_drop_ms, gap_after_m, 3
+  FROM ({LANE_CUTIN_SQL}))
+SELECT recording_id, scenario_type, ego_id, start_frame, end_frame, leader_id, duration_frames,
+       avg_gap_m, avg_thw_s, from_lane, to_lane, lateral_disp_m, cutter_id, old_leader_id, cutin_frame,
+       speed_drop_ms, gap_after_m,
+       row_number() OVER (PARTITION BY recording_id ORDER BY ego_id, start_frame, o, cutin_frame NULLS FIRST)
+         AS event_rank
+FROM u
+"""

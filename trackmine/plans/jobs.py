@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import detect, samples
+from trackmine.operators import audit, detect, samples, scenes, validate
+from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.schemas import EVENT_KEY, SAMPLE_COLUMNS
-from trackmine.sources.tables import track_points
+from trackmine.session import scratch_path
+from trackmine.sources import stored, text
+from trackmine.sources.tables import read_table, track_points, trajectory_lines
+from trackmine.streaming import incremental
+
+# Session setting naming the folder under which jobs write their runs.
+OUTPUT_KEY = "trackmine.output.dir"
 
 EV = ["recording_id", "event_rank"]
 
@@ -203,3 +210,302 @@ def skipped_events(spark: SparkSession, folder: str, cfg: SampleConfig = SampleC
     return marks.join(_key(ev), EV).select(
         *EVENT_KEY, F.lit("short_track").alias("reason"), "track_rows"
     )
+
+
+# --------------------------------------------------------------------------- text files
+
+
+def text_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed observations parsed from raw text files, one row per kept line."""
+    return text.text_scan(trajectory_lines(spark, folder))
+
+
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text lines the scan drops, with the reason."""
+    return text.rejected_lines(trajectory_lines(spark, folder))
+
+
+def clean_text_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean tracks of recordings delivered as raw text."""
+    return clean_ops.clean_tracks(text.text_scan(trajectory_lines(spark, folder)))
+
+
+# --------------------------------------------------------------------------- batch runs
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """Output folder of a run: ``trackmine.output.dir`` if set, else a fresh shared folder."""
+    base = spark.conf.get(OUTPUT_KEY, None)
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    return scratch_path(spark, name)
+
+
+def _sources(spark: SparkSession, folder: str):
+    return track_points(spark, folder), trajectory_lines(spark, folder)
+
+
+def _all_clean(spark: SparkSession, folder: str) -> DataFrame:
+    points, lines = _sources(spark, folder)
+    return materialize(clean_ops.clean_tracks(batch.raw_observations(points, lines)))
+
+
+def sink_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-aware samples in stored form, written under a run folder and read back."""
+    clean = clean_points(spark, folder)
+    stored = batch.sink_form(samples.samples_gap_aware(clean, events_of(clean)), batch.utc_stamp())
+    out = run_folder(spark, "sink")
+    batch._write_by_recording(stored, f"{out}/samples")
+    return batch.read_stored_samples(spark, out)
+
+
+def scenario_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job over every recording; returns the stored samples."""
+    points, lines = _sources(spark, folder)
+    out = run_folder(spark, "run")
+    batch.run_batch(spark, points, lines, out)
+    return batch.read_stored_samples(spark, out, batch.recordings_of(points, lines))
+
+
+def scenario_run_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job with fixed-range windows; returns the stored samples."""
+    points, lines = _sources(spark, folder)
+    out = run_folder(spark, "run-fixed")
+    batch.run_batch(spark, points, lines, out, windower="fixed")
+    return batch.read_stored_samples(spark, out, batch.recordings_of(points, lines))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording: status, clean rows, vehicles, events by type, samples and skipped."""
+    points, lines = _sources(spark, folder)
+    clean = _all_clean(spark, folder)
+    ev = events_of(clean)
+    sm = samples.samples_gap_aware(clean, ev)
+    return batch.summarize(batch.recordings_of(points, lines), clean, ev, sm)
+
+
+def event_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of a run, written per type and recording, read back into one table."""
+    clean = clean_points(spark, folder)
+    out = run_folder(spark, "events")
+    detect.write_events(events_of(clean), f"{out}/events")
+    return stored.read_event_tables(spark, f"{out}/events")
+
+
+def scenario_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and gap-aware samples per scenario type."""
+    clean = clean_points(spark, folder)
+    ev = events_of(clean)
+    return reports.scenario_counts(ev, samples.samples_gap_aware(clean, ev))
+
+
+def site_scenario_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per recorded hour by road site and scenario type."""
+    clean = clean_points(spark, folder)
+    return reports.site_scenario_rates(
+        events_of(clean), track_points(spark, folder), read_table(spark, folder, "recordings"),
+        read_table(spark, folder, "road_sites"),
+    )
+
+
+def recording_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of raw observations lost to each cleaning rule per recording."""
+    return reports.recording_quality(track_points(spark, folder), read_table(spark, folder, "recordings"))
+
+
+def arrival_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced recordings with replays and late announcements."""
+    return reports.arrival_backlog(read_table(spark, folder, "arrivals"))
+
+
+def incremental_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored samples after streaming every announcement through the batch job."""
+    points, lines = _sources(spark, folder)
+    out = run_folder(spark, "incremental")
+    incremental.process_arrivals(
+        spark, incremental.file_glob(f"{folder.rstrip('/')}/arrivals.parquet"), points, lines, out,
+        f"{out}/_checkpoint",
+    )
+    return incremental.processed_samples(spark, read_table(spark, folder, "arrivals"), out)
+
+
+# --------------------------------------------------------------------------- stored samples
+
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.decode_samples(read_table(spark, folder, "stored_samples"))
+
+
+def stored_sample_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored samples with parsed payloads and integer ids."""
+    return _decoded(spark, folder)
+
+
+def _validated(spark: SparkSession, folder: str) -> DataFrame:
+    clean = clean_points(spark, folder)
+    return materialize(validate.validate_stored(_decoded(spark, folder), clean))
+
+
+def validate_following(spark: SparkSession, folder: str) -> DataFrame:
+    """Recheck of stored car-following samples."""
+    clean = clean_points(spark, folder)
+    dec = _decoded(spark, folder)
+    res = validate.validate_stored(dec.filter(F.col("scenario_type") == "car_following"), clean)
+    return res.select(*validate.RESULT_COLUMNS[:8], "check_lane_match_ratio", "check_avg_gap_m",
+                      "check_avg_thw_s", "check_leader_ahead_ratio")
+
+
+def validate_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Recheck of stored on-ramp merge samples."""
+    clean = clean_points(spark, folder)
+    dec = _decoded(spark, folder)
+    res = validate.validate_stored(dec.filter(F.col("scenario_type") == "onramp_merge"), clean)
+    return res.select(*validate.RESULT_COLUMNS[:8], "check_starts_on_ramp", "check_ends_in_mainline",
+                      "check_lane_transition_present", "check_lateral_disp_m")
+
+
+def validate_cutin(spark: SparkSession, folder: str) -> DataFrame:
+    """Recheck of stored cut-in samples."""
+    clean = clean_points(spark, folder)
+    dec = _decoded(spark, folder)
+    res = validate.validate_stored(dec.filter(F.col("scenario_type") == "lane_cutin"), clean)
+    return res.select(*validate.RESULT_COLUMNS[:8], "check_cutter_changed_lane", "check_speed_drop_ms",
+                      "check_cutter_ends_ahead")
+
+
+def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored sample of a known type validated into one table."""
+    return _validated(spark, folder).select(*validate.RESULT_COLUMNS)
+
+
+def pass_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated samples passed, per type and overall."""
+    return validate.pass_rates(_validated(spark, folder))
+
+
+def passed_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured gap and speed drop of passed samples."""
+    return validate.passed_metrics(_validated(spark, folder))
+
+
+def top_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most common failure messages per type."""
+    return validate.top_failures(_validated(spark, folder))
+
+
+def failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed samples per type and reason code."""
+    return validate.failure_reasons(_validated(spark, folder))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation report as numbered text lines."""
+    return validate.report_lines(_validated(spark, folder))
+
+
+def validate_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples of a fresh run, rechecked as if they had been stored."""
+    clean = clean_points(spark, folder)
+    ev = events_of(clean)
+    sm = materialize(samples.samples_gap_aware(clean, ev))
+    res = validate.validate_all(sm, clean, EV)
+    keyed = sm.select(*EV, *EVENT_KEY[1:], F.col("window_start_frame").alias("window_start"),
+                      F.col("window_end_frame").alias("window_end"))
+    return keyed.join(res, EV).select(
+        *EVENT_KEY, "window_start", "window_end", "passed", "issues", *[c for c, _ in validate.CHECK_COLUMNS]
+    )
+
+
+# --------------------------------------------------------------------------- audit
+
+
+def frame_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored windows without 50 frames, unsorted, or with many frame gaps."""
+    return audit.frame_issues(_decoded(spark, folder))
+
+
+def first_frame_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty frame-audit issues and how many remain."""
+    return audit.first_frame_issues(_decoded(spark, folder))
+
+
+def trajectory_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored samples by trajectory point count."""
+    return audit.trajectory_lengths(_decoded(spark, folder))
+
+
+def frame_count_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of the stored ego_frame_count column."""
+    return audit.frame_count_stats(read_table(spark, folder, "stored_samples"))
+
+
+def frame_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame-id steps between consecutive stored trajectory points."""
+    return audit.frame_steps(_decoded(spark, folder))
+
+
+def window_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored window durations in seconds."""
+    return audit.window_durations(read_table(spark, folder, "stored_samples"))
+
+
+def frames_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored windows per type and whether all have 50 points."""
+    return audit.frames_by_type(_decoded(spark, folder))
+
+
+# --------------------------------------------------------------------------- scenes
+
+
+def _unique(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.unique_samples(_decoded(spark, folder))
+
+
+def exemplars(spark: SparkSession, folder: str) -> DataFrame:
+    """The first three samples of each type for display."""
+    return scenes.exemplars(_unique(spark, folder))
+
+
+def scene_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled vehicles of each sample scene at their last position."""
+    return scenes.scene_actors(_unique(spark, folder))
+
+
+def scene_trails(spark: SparkSession, folder: str) -> DataFrame:
+    """Thinned vehicle paths of each sample scene."""
+    return scenes.scene_trails(_unique(spark, folder))
+
+
+def scene_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction of travel at the end of each vehicle's path."""
+    return scenes.scene_headings(_unique(spark, folder))
+
+
+def scene_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded longitudinal extent of each sample scene."""
+    return scenes.scene_extent(_unique(spark, folder))
+
+
+def following_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ego and leader speed over time for following samples."""
+    return scenes.following_series(_unique(spark, folder))
+
+
+def merge_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ego lane over time for merge samples."""
+    return scenes.merge_series(_unique(spark, folder))
+
+
+def cutin_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ego speed over time for cut-in samples."""
+    return scenes.cutin_series(_unique(spark, folder))
+
+
+def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample durations in 20 equal bins."""
+    return scenes.duration_histogram(_unique(spark, folder))
+
+
+def neighbour_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples per neighbour count on fixed bins."""
+    return scenes.neighbour_histogram(_unique(spark, folder))

@@ -74,11 +74,15 @@ def _classified(lines: DataFrame) -> DataFrame:
 def text_scan(lines: DataFrame) -> DataFrame:
     """Typed raw observations, one row per kept data line; duplicates are kept."""
     kept = _classified(lines).filter(F.col("reason").isNull())
+    fields = kept.select(
+        "recording_id", "line_no",
+        *[F.get(F.col("_tok"), F.col(f"_p_{c}") - 1).alias(c) for c in SOURCE_NAMES],
+    )
     values = {}
     for c in SOURCE_NAMES:
-        v = parse_decimal(F.get(F.col("_tok"), F.col(f"_p_{c}") - 1))
+        v = parse_decimal(F.col(c))
         values[c] = truncate_to_long(v) if c in LONG_SOURCE else v
-    return kept.select("recording_id", "line_no", *[values[c].alias(c) for c in SOURCE_NAMES]).select(
+    return fields.select("recording_id", "line_no", *[values[c].alias(c) for c in SOURCE_NAMES]).select(
         *RAW_COLUMNS
     )
 
