@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from trackmine.config import SampleConfig
 from trackmine.functions.numeric import round_half_even
+from trackmine.operators.clean import CLEAN_TRACKS_SQL
+from trackmine.operators.detect import ALL_EVENTS_SQL
 from trackmine.schemas import EVENT_KEY, SAMPLE_COLUMNS, SAMPLE_EVENT_NAMES
 
 TRACK = ["recording_id", "Vehicle_ID"]
@@ -322,3 +324,105 @@ __all__ = [
     "samples_gap_aware", "fixed_bounds", "fixed_windows", "neighbours_fixed", "samples_fixed",
     "public_key", "SAMPLE_EVENT_NAMES",
 ]
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over a ``track_points`` view. Windows are found with correlated counts
+# and positions from row_number, neighbours by a plain join on frame; events are keyed by
+# (recording_id, event_rank) inside the statements.
+
+_EV_SQL = f"""
+ev AS (SELECT *, CAST(floor((start_frame + end_frame) / 2) AS BIGINT) AS mid FROM ({ALL_EVENTS_SQL})),
+ti AS (SELECT recording_id, Vehicle_ID, Frame_ID, x_m, y_m, speed_ms, accel_ms2, Lane_ID,
+              row_number() OVER w - 1 AS position, count(*) OVER (PARTITION BY recording_id, Vehicle_ID) AS n
+       FROM clean WINDOW w AS (PARTITION BY recording_id, Vehicle_ID ORDER BY Frame_ID))"""
+
+_KEY_OUT = "b.recording_id, b.scenario_type, b.ego_id, b.start_frame AS event_start_frame, b.cutin_frame"
+
+TRACK_INDEX_SQL = f"""
+SELECT recording_id, Vehicle_ID, Frame_ID,
+       row_number() OVER (PARTITION BY recording_id, Vehicle_ID ORDER BY Frame_ID) - 1 AS position,
+       count(*) OVER (PARTITION BY recording_id, Vehicle_ID) AS track_rows
+FROM ({CLEAN_TRACKS_SQL})
+"""
+
+_GAP_BOUNDS_CTE = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}), {_EV_SQL},
+m AS (SELECT ev.*,
+        (SELECT count(*) FROM clean c WHERE c.recording_id = ev.recording_id AND c.Vehicle_ID = ev.ego_id
+           AND c.Frame_ID < ev.mid) AS c,
+        (SELECT count(*) FROM clean c WHERE c.recording_id = ev.recording_id AND c.Vehicle_ID = ev.ego_id) AS n
+      FROM ev),
+b AS (SELECT *, greatest(0, least(c - 25, n - 50)) AS first_row FROM m WHERE n >= 50),
+pts AS (SELECT b.*, t.position - b.first_row AS pos, t.Frame_ID AS frame, t.x_m, t.y_m, t.speed_ms,
+               t.accel_ms2, t.Lane_ID
+        FROM b JOIN ti t ON t.recording_id = b.recording_id AND t.Vehicle_ID = b.ego_id
+         AND t.position BETWEEN b.first_row AND b.first_row + 49)"""
+
+WINDOW_BOUNDS_GAP_AWARE_SQL = f"""{_GAP_BOUNDS_CTE}
+SELECT {_KEY_OUT}, b.first_row, b.n AS track_rows, s.Frame_ID AS window_start_frame,
+       e.Frame_ID AS window_end_frame
+FROM b
+JOIN ti s ON s.recording_id = b.recording_id AND s.Vehicle_ID = b.ego_id AND s.position = b.first_row
+JOIN ti e ON e.recording_id = b.recording_id AND e.Vehicle_ID = b.ego_id AND e.position = b.first_row + 49
+"""
+
+EGO_POINTS_SQL = f"""{_GAP_BOUNDS_CTE}
+SELECT recording_id, scenario_type, ego_id, start_frame AS event_start_frame, cutin_frame, pos, frame,
+       round_even(x_m * 1000, 0) / 1000 AS x_m, round_even(y_m * 1000, 0) / 1000 AS y_m,
+       round_even(speed_ms * 1000, 0) / 1000 AS speed_ms,
+       round_even(accel_ms2 * 1000, 0) / 1000 AS accel_ms2, Lane_ID
+FROM pts
+"""
+
+NEIGHBOURS_GAP_AWARE_SQL = f"""{_GAP_BOUNDS_CTE},
+ego_c AS (SELECT recording_id, event_rank, avg(x_m) AS cx, avg(y_m) AS cy FROM pts GROUP BY ALL),
+cand AS (SELECT p.recording_id, p.event_rank, c.Vehicle_ID AS vehicle_id, c.x_m, c.y_m
+         FROM pts p JOIN clean c ON c.recording_id = p.recording_id AND c.Frame_ID = p.frame
+          AND c.Vehicle_ID <> p.ego_id),
+agg AS (SELECT recording_id, event_rank, vehicle_id, count(*) AS rows, avg(x_m) AS vx, avg(y_m) AS vy
+        FROM cand GROUP BY ALL),
+d AS (SELECT a.*, a.rows / 50.0 AS coverage, sqrt((a.vx - g.cx) ** 2 + (a.vy - g.cy) ** 2) AS distance_m
+      FROM agg a JOIN ego_c g USING (recording_id, event_rank))
+SELECT {_KEY_OUT}, d.vehicle_id, d.rows, d.coverage, d.distance_m
+FROM d JOIN ev b USING (recording_id, event_rank)
+WHERE d.coverage >= 0.7 AND d.distance_m <= 60
+"""
+
+SKIPPED_EVENTS_SQL = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}), {_EV_SQL},
+m AS (SELECT ev.*, (SELECT count(*) FROM clean c WHERE c.recording_id = ev.recording_id
+                     AND c.Vehicle_ID = ev.ego_id) AS n FROM ev)
+SELECT b.recording_id, b.scenario_type, b.ego_id, b.start_frame AS event_start_frame, b.cutin_frame,
+       'short_track' AS reason, b.n AS track_rows
+FROM m b WHERE b.n < 50
+"""
+
+_FIXED_CTE = f"""
+WITH clean AS ({CLEAN_TRACKS_SQL}), {_EV_SQL},
+r AS (SELECT recording_id, min(Frame_ID) AS lo, max(Frame_ID) AS hi FROM clean GROUP BY recording_id),
+w AS (SELECT ev.*, r.lo, least(r.hi, greatest(r.lo, ev.mid - 25) + 49) AS we FROM ev JOIN r USING (recording_id)),
+b AS (SELECT *, greatest(lo, we - 49) AS ws,
+        (SELECT count(*) FROM clean c WHERE c.recording_id = w.recording_id AND c.Vehicle_ID = w.ego_id
+           AND c.Frame_ID BETWEEN greatest(w.lo, w.we - 49) AND w.we) AS ego_rows
+      FROM w)"""
+
+WINDOW_BOUNDS_FIXED_SQL = f"""{_FIXED_CTE}
+SELECT {_KEY_OUT}, b.ws AS window_start_frame, b.we AS window_end_frame, b.ego_rows
+FROM b WHERE b.ego_rows > 0
+"""
+
+NEIGHBOURS_FIXED_SQL = f"""{_FIXED_CTE},
+rows_in AS (SELECT b.recording_id, b.event_rank, b.ego_id, c.Vehicle_ID, c.x_m, c.y_m
+            FROM b JOIN clean c ON c.recording_id = b.recording_id AND c.Frame_ID BETWEEN b.ws AND b.we
+            WHERE b.ego_rows > 0),
+ego_c AS (SELECT recording_id, event_rank, avg(x_m) AS cx, avg(y_m) AS cy FROM rows_in
+          WHERE Vehicle_ID = ego_id GROUP BY ALL),
+agg AS (SELECT recording_id, event_rank, Vehicle_ID AS vehicle_id, count(*) AS rows, avg(x_m) AS vx,
+               avg(y_m) AS vy FROM rows_in WHERE Vehicle_ID <> ego_id GROUP BY ALL),
+d AS (SELECT a.*, sqrt((a.vx - g.cx) ** 2 + (a.vy - g.cy) ** 2) AS distance_m
+      FROM agg a JOIN ego_c g USING (recording_id, event_rank))
+SELECT {_KEY_OUT}, d.vehicle_id, d.rows, d.distance_m
+FROM d JOIN ev b USING (recording_id, event_rank)
+WHERE d.distance_m <= 60
+"""

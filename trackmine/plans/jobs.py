@@ -509,3 +509,8 @@ def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def neighbour_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Samples per neighbour count on fixed bins."""
     return scenes.neighbour_histogram(_unique(spark, folder))
+
+
+def text_scan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw text file: lines dropped by reason and the source columns its header lacks."""
+    return text.scan_report(trajectory_lines(spark, folder))

@@ -105,3 +105,42 @@ def scan_report(lines: DataFrame) -> DataFrame:
     files = lines.select("recording_id").distinct()
     out = files.join(heads, "recording_id", "left").join(dropped, "recording_id", "left")
     return out.fillna(0, ["dropped_lines", "blank_lines", "too_long_lines", "unmatched_lines"])
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over a ``trajectory_lines`` view stating what the scan keeps and drops.
+
+_DEC = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _sql_value(c: str) -> str:
+    tok = f"tok[p_{c}]"
+    v = f"CASE WHEN regexp_full_match({tok}, '{_DEC}') THEN TRY_CAST({tok} AS DOUBLE) END"
+    v = f"CASE WHEN isfinite({v}) THEN {v} END"
+    return f"TRY_CAST(trunc({v}) AS BIGINT) AS {c}" if c in LONG_SOURCE else f"{v} AS {c}"
+
+
+_POSITIONS = ", ".join(f"coalesce(list_position(hn, '{c.lower()}'), 0) AS p_{c}" for c in SOURCE_NAMES)
+_COMPLETE = " AND ".join(f"p_{c} > 0" for c in SOURCE_NAMES)
+
+_LINES_CTE = rf"""
+WITH l AS (SELECT recording_id, line_no, text, regexp_replace(text, '^\s+|\s+$', '', 'g') AS s
+           FROM trajectory_lines),
+t AS (SELECT *, regexp_split_to_array(s, '\s+|,') AS tok FROM l),
+h AS (SELECT recording_id, list_transform(tok, lambda x: lower(trim(x))) AS hn FROM t WHERE line_no = 0
+      QUALIFY row_number() OVER (PARTITION BY recording_id) = 1),
+hp AS (SELECT recording_id, len(hn) AS width, {_POSITIONS} FROM h),
+c AS (SELECT t.*, hp.width, hp.* EXCLUDE (recording_id, width),
+             CASE WHEN hp.recording_id IS NULL OR NOT ({_COMPLETE}) THEN 'no_header_match'
+                  WHEN t.s = '' THEN 'blank'
+                  WHEN len(t.tok) > hp.width THEN 'too_long' END AS reason
+      FROM t LEFT JOIN hp USING (recording_id) WHERE t.line_no <> 0)"""
+
+TEXT_SCAN_SQL = f"""{_LINES_CTE}
+SELECT recording_id, line_no, {", ".join(_sql_value(c) for c in SOURCE_NAMES)}
+FROM c WHERE reason IS NULL
+"""
+
+REJECTED_LINES_SQL = f"""{_LINES_CTE}
+SELECT recording_id, line_no, reason, text FROM c WHERE reason IS NOT NULL
+"""
