@@ -142,3 +142,65 @@ def frames_by_type(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("windows"),
         F.bool_and(F.size("ego_trajectory") == EXPECTED_POINTS).alias("all_50"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over a ``stored_samples`` view; trajectories decode with json_transform.
+
+_FRAMES_CTE = """
+WITH d0 AS (
+  SELECT *, coalesce(list_transform(json_transform(ego_trajectory, '[{"frame": "BIGINT"}]'),
+                                    lambda p: p.frame), []) AS fr
+  FROM stored_samples),
+d AS (SELECT *, len(fr) AS n, list_transform(range(1, len(fr)), lambda i: fr[i + 1] - fr[i]) AS diffs FROM d0)"""
+
+FRAME_ISSUES_SQL = f"""{_FRAMES_CTE},
+m AS (SELECT *, len(list_filter(diffs, lambda x: x < 0)) > 0 AS unsorted,
+             len(list_filter(diffs, lambda x: x > 1)) AS gaps, list_max(diffs) AS mx FROM d)
+SELECT sample_id, ego_id, scenario_type, CAST(1 AS BIGINT) AS issue_order, 'frame_count' AS issue,
+       format('Window {{}} (ego={{}}, {{}}): has {{}} frames, expected 50', sample_id, ego_id, scenario_type, n) AS message
+FROM m WHERE n <> 50
+UNION ALL
+SELECT sample_id, ego_id, scenario_type, 2, 'not_sorted', format('Window {{}} (ego={{}}): frames not sorted', sample_id, ego_id)
+FROM m WHERE unsorted
+UNION ALL
+SELECT sample_id, ego_id, scenario_type, 3, 'many_gaps',
+       format('Window {{}} (ego={{}}): {{}} frame-ID gaps (max gap={{}})', sample_id, ego_id, gaps, mx)
+FROM m WHERE n >= 2 AND gaps > 10
+"""
+
+TRAJECTORY_LENGTHS_SQL = f"""{_FRAMES_CTE}
+SELECT CAST(n AS BIGINT) AS n_frames, count(*) AS windows,
+       100.0 * count(*) / (SELECT count(*) FROM stored_samples) AS pct
+FROM d GROUP BY n
+"""
+
+FRAME_COUNT_STATS_SQL = """
+SELECT count(ego_frame_count) AS rows, min(ego_frame_count) AS min, max(ego_frame_count) AS max,
+       avg(ego_frame_count) AS mean, coalesce(bool_and(ego_frame_count = 50), true) AS all_50,
+       count(*) - count(ego_frame_count) AS missing
+FROM stored_samples
+"""
+
+FRAME_STEPS_SQL = f"""{_FRAMES_CTE},
+s AS (SELECT unnest(diffs) AS step FROM d)
+SELECT count(step) AS transitions, CAST(count_if(step = 1) AS BIGINT) AS consecutive,
+       CAST(count_if(step > 1) AS BIGINT) AS gapped,
+       CASE WHEN count(step) > 0 THEN 100.0 * count_if(step = 1) / count(step) END AS consecutive_pct,
+       CASE WHEN count(step) > 0 THEN 100.0 * count_if(step > 1) / count(step) END AS gapped_pct,
+       min(step) FILTER (WHERE step > 1) AS min_gap, max(step) FILTER (WHERE step > 1) AS max_gap,
+       avg(step) FILTER (WHERE step > 1) AS mean_gap
+FROM (SELECT step FROM s UNION ALL SELECT NULL WHERE false)
+"""
+
+WINDOW_DURATIONS_SQL = """
+SELECT min((window_end_frame - window_start_frame) / 10.0) AS min_s,
+       max((window_end_frame - window_start_frame) / 10.0) AS max_s,
+       avg((window_end_frame - window_start_frame) / 10.0) AS mean_s,
+       CAST(count_if(window_end_frame - window_start_frame = 49) AS BIGINT) AS exactly_4_9
+FROM stored_samples
+"""
+
+FRAMES_BY_TYPE_SQL = f"""{_FRAMES_CTE}
+SELECT scenario_type, count(*) AS windows, bool_and(n = 50) AS all_50 FROM d GROUP BY scenario_type
+"""

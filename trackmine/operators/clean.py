@@ -109,15 +109,25 @@ def _add_lags(df: DataFrame) -> DataFrame:
     )
 
 
+def _firsts(raw: DataFrame) -> DataFrame:
+    """All rows with the ``_first`` flag; incomplete rows are dropped only after the window.
+
+    Keeping them through the window means no filter on the coerced values sits right above
+    the source, so parsed text columns are computed once per row instead of being
+    substituted into a pushed-down filter.
+    """
+    return _flag_first(_coerce(raw))
+
+
 def dedup_first(raw: DataFrame) -> DataFrame:
     """One row per (recording, vehicle, frame): the first complete one in file order."""
-    df = _flag_first(_coerce(raw).filter(~F.col("_missing")))
+    df = _firsts(raw)
     return _fill(df.filter("_first")).select(*RAW_COLUMNS)
 
 
 def road_filters(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Deduplicated rows on the segment, in known lanes, with plausible motion and size."""
-    df = _flag_first(_coerce(raw).filter(~F.col("_missing")))
+    df = _firsts(raw)
     df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg) & plausible(cfg))
     return _fill(df).select(*RAW_COLUMNS)
 
@@ -128,7 +138,7 @@ def monotonic_frames(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFr
     The default cleaning skips this step; it keeps every row this query would drop only when
     a vehicle's lines are out of file order.
     """
-    df = _flag_first(_coerce(raw).filter(~F.col("_missing")))
+    df = _firsts(raw)
     df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg))
     w = Window.partitionBy(*TRACK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_earlier_max", F.max("Frame_ID").over(w))
@@ -142,7 +152,7 @@ def clean_tracks(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     Lags are taken before the plausibility test, so ``prev_*`` and ``lateral_disp`` may refer
     to a row that the test later drops.
     """
-    df = _flag_first(_coerce(raw).filter(~F.col("_missing")))
+    df = _firsts(raw)
     df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg))
     df = _add_lags(_convert(_fill(df)))
     return df.filter(plausible(cfg)).select(*CLEAN_COLUMNS)
@@ -150,7 +160,7 @@ def clean_tracks(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Rows removed by each rule per recording, each row charged to the first rule it fails."""
-    df = _flag_first(_coerce(raw))
+    df = _firsts(raw)
     rule = (
         F.when(F.col("_missing"), "missing")
         .when(~F.col("_first"), "duplicate")
