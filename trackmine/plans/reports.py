@@ -110,3 +110,54 @@ FROM (SELECT *, max(received_at) OVER (ORDER BY arrival_id ROWS BETWEEN UNBOUNDE
                                         AND 1 PRECEDING) AS earlier_max FROM arrivals)
 GROUP BY recording_id
 """
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _over(sql: str, source: str) -> str:
+    return sql.replace("FROM track_points", f"FROM {source}")
+
+
+def _reference_sql():
+    from trackmine.operators.clean import CLEANING_FUNNEL_SQL, CLEAN_TRACKS_SQL
+    from trackmine.operators.detect import ALL_EVENTS_SQL
+    from trackmine.operators.samples import WINDOW_BOUNDS_GAP_AWARE_SQL
+
+    counts = f"""
+WITH t AS (SELECT * FROM (VALUES ('car_following'), ('onramp_merge'), ('lane_cutin')) v(scenario_type)),
+e AS (SELECT scenario_type, count(*) AS n FROM ({ALL_EVENTS_SQL}) GROUP BY ALL),
+s AS (SELECT scenario_type, count(*) AS n FROM ({WINDOW_BOUNDS_GAP_AWARE_SQL}) GROUP BY ALL)
+SELECT t.scenario_type, coalesce(e.n, 0) AS events, coalesce(s.n, 0) AS samples
+FROM t LEFT JOIN e USING (scenario_type) LEFT JOIN s USING (scenario_type)
+"""
+    rates = f"""
+WITH r AS (SELECT * FROM recordings WHERE recording_id IN (SELECT recording_id FROM track_points)),
+site AS (SELECT site_id, count(*) AS recordings, sum(n_frames / frame_rate_hz / 3600.0) AS recorded_hours
+         FROM r GROUP BY site_id),
+t AS (SELECT * FROM (VALUES ('car_following'), ('onramp_merge'), ('lane_cutin')) v(scenario_type)),
+e AS (SELECT r.site_id, ev.scenario_type, count(*) AS n FROM ({ALL_EVENTS_SQL}) ev
+      JOIN r USING (recording_id) GROUP BY ALL)
+SELECT site.site_id, s.site_code, t.scenario_type, site.recordings, site.recorded_hours,
+       coalesce(e.n, 0) AS events, coalesce(e.n, 0) / site.recorded_hours AS events_per_hour
+FROM site JOIN road_sites s USING (site_id) CROSS JOIN t
+LEFT JOIN e ON e.site_id = site.site_id AND e.scenario_type = t.scenario_type
+"""
+    quality = f"""
+WITH f AS ({CLEANING_FUNNEL_SQL}),
+w AS (SELECT recording_id, max(rows_before) FILTER (WHERE rule_order = 1) AS raw_rows,
+             max(rows_after) FILTER (WHERE rule_order = 6) AS clean_rows,
+             max(rows_removed) FILTER (WHERE rule = 'missing') AS m,
+             max(rows_removed) FILTER (WHERE rule = 'duplicate') AS d,
+             max(rows_removed) FILTER (WHERE rule = 'segment') AS s,
+             max(rows_removed) FILTER (WHERE rule = 'lane') AS l,
+             max(rows_removed) FILTER (WHERE rule = 'plausibility') AS p
+      FROM f GROUP BY recording_id)
+SELECT w.recording_id, r.site_id, raw_rows, clean_rows, m / raw_rows AS missing_share,
+       d / raw_rows AS duplicate_share, s / raw_rows AS segment_share, l / raw_rows AS lane_share,
+       p / raw_rows AS plausibility_share, clean_rows / raw_rows AS kept_share
+FROM w LEFT JOIN recordings r USING (recording_id)
+"""
+    return counts, rates, quality
+
+
+SCENARIO_COUNTS_SQL, SITE_SCENARIO_RATES_SQL, RECORDING_QUALITY_SQL = _reference_sql()
