@@ -27,15 +27,16 @@ from trackmine.streaming import incremental
 OUTPUT_KEY = "trackmine.output.dir"
 
 EV = ["recording_id", "event_rank"]
+TRACK_KEY = ["recording_id", "Vehicle_ID"]
 
 
 def clean_points(spark: SparkSession, folder: str, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Clean tracks of the typed observation table, materialised once."""
-    return materialize(clean_ops.clean_tracks(track_points(spark, folder), cfg))
+    return materialize(clean_ops.clean_tracks(track_points(spark, folder), cfg), "clean", TRACK_KEY)
 
 
 def events_of(clean: DataFrame, cfg: DetectConfig = DetectConfig()) -> DataFrame:
-    return materialize(detect.all_events(clean, cfg))
+    return materialize(detect.all_events(clean, cfg), "events")
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -247,7 +248,7 @@ def _sources(spark: SparkSession, folder: str):
 
 def _all_clean(spark: SparkSession, folder: str) -> DataFrame:
     points, lines = _sources(spark, folder)
-    return materialize(clean_ops.clean_tracks(batch.raw_observations(points, lines)))
+    return materialize(clean_ops.clean_tracks(batch.raw_observations(points, lines)), "clean", TRACK_KEY)
 
 
 def sink_samples(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from trackmine.session import CHECKPOINT_KEY
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the cluster's checkpoint folder, keeping its partitioning.
+def materialize(df: DataFrame, name: str = "stage", bucket_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as a table under the cluster's checkpoint folder and read it back.
 
-    Reliable checkpoints survive the loss of executors and cut the lineage, so a failed task
-    re-reads stored rows instead of re-running the cleaning. Without a configured folder the
-    frame is returned unchanged and recomputed where it is used.
+    The stored table cuts the lineage: a lost executor costs a re-read of stored rows, not a
+    re-run of everything upstream, and the plan above it runs exactly once. With
+    ``bucket_by`` the table is bucketed (and sorted) on those columns, so windows and
+    aggregates keyed on them read it without another exchange. Without a configured folder
+    the frame is returned unchanged and recomputed where it is used.
     """
     spark = df.sparkSession
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
         return df
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    tag = uuid.uuid4().hex[:12]
+    path = f"{folder.rstrip('/')}/trackmine-{name}-{tag}"
+    if not bucket_by:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"trackmine_{name}_{tag}"
+    (
+        df.write.option("path", path)
+        .bucketBy(buckets, *bucket_by)
+        .sortBy(*bucket_by)
+        .saveAsTable(table)
+    )
+    return spark.table(table)
