@@ -27,10 +27,21 @@ def test_plan_stays_in_the_jvm_and_distributed(spark, data_root, name):
     assert "SinglePartition" not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, data_root):
+def test_columns_are_pruned_at_the_scan(spark, data_root):
+    """Leader changes need no follower pointer or headways; mandatory columns stay read,
+    because a row missing any of them is dropped before deduplication."""
     plan = _plan(jobs.leader_changes(spark, f"{data_root}/sf0.01"))
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line]
-    assert scan and all("Global_X" not in line for line in scan)
+    scan = [line.split("]")[0] for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scan
+    for line in scan:
+        for unused in ("Following", "Space_Headway", "Time_Headway"):
+            assert unused not in line, unused
+        assert "Global_X" in line
+
+
+def test_one_exchange_for_cleaning_and_leader_changes(spark, data_root):
+    plan = _plan(jobs.leader_changes(spark, f"{data_root}/sf0.01"))
+    assert plan.count("Exchange") == 1
 
 
 def test_detectors_reuse_the_track_partitioning(spark, data_root):
