@@ -68,3 +68,27 @@ def test_no_events_gives_typed_empty_table(spark, data_root):
     assert out.columns[-1] == "event_rank"
     rows, _ = duck(f"{data_root}/sf0.001", f"SELECT count(*) FROM ({D.ALL_EVENTS_SQL})")
     assert rows[0][0] == 0
+
+
+def test_rank_spans_id_blocks_like_a_plain_sort(spark):
+    # made-up events: ego ids on both sides of several id-block edges, ties on start frame
+    egos = [1, 7, D.EGO_BLOCK - 1, D.EGO_BLOCK, D.EGO_BLOCK + 3, 5 * D.EGO_BLOCK + 11, 10**12, -5]
+    types = ["lane_cutin", "car_following", "onramp_merge"]
+    rows = []
+    for rec in (1, 2):
+        for i, ego in enumerate(egos):
+            for j in range(1 + (i + rec) % 3):
+                kind = types[(i + j) % 3]
+                cut = 100 + j if kind == "lane_cutin" else None
+                rows.append((rec, kind, ego, 10 * (j // 2), 10 * (j // 2) + 5, cut))
+    schema = "recording_id long, scenario_type string, ego_id long, start_frame long, end_frame long, cutin_frame long"
+    ranked = D.rank_events(spark.createDataFrame(rows, schema)).collect()
+    order = {t: k for k, t in enumerate(["car_following", "onramp_merge", "lane_cutin"])}
+    for rec in (1, 2):
+        mine = [r for r in rows if r[0] == rec]
+        want = sorted(mine, key=lambda r: (r[2], r[3], order[r[1]], -1 if r[5] is None else r[5]))
+        got = sorted((r for r in ranked if r.recording_id == rec), key=lambda r: r.event_rank)
+        assert [r.event_rank for r in got] == list(range(1, len(mine) + 1))
+        assert [(r.ego_id, r.start_frame, r.scenario_type, r.cutin_frame) for r in got] == [
+            (w[2], w[3], w[1], w[5]) for w in want
+        ]

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from trackmine.config import FT_TO_M, DetectConfig
 from trackmine.functions.numeric import round_half_even, safe_div
 from trackmine.operators.clean import CLEAN_TRACKS_SQL
+from trackmine.plans.stage import materialize
 from trackmine.schemas import EVENT_COLUMNS, SCENARIO_TYPES
 
 TRACK = ["recording_id", "Vehicle_ID"]
+# Vehicle ids per block when events are ranked within a recording.
+EGO_BLOCK = 4096
 # Width of the frame buckets that turn short frame ranges into equi-join keys. A range no
 # wider than the bucket touches at most two buckets.
 FRAME_BUCKET = 64
@@ -324,15 +327,25 @@ def union_events(*frames: DataFrame) -> DataFrame:
 def rank_events(events: DataFrame) -> DataFrame:
     """Number events within each recording by ego, start frame, type order and cut-in frame.
 
-    The rank is built in two levels so no task has to sort a whole recording's events: each
-    ego's events are numbered locally, and an offset per ego comes from a running sum over
-    one row per ego with events.
+    The rank is built in three levels so no task orders a whole recording's events or egos:
+    each ego's events are numbered locally; each ego's offset within its block of
+    ``EGO_BLOCK`` consecutive vehicle ids comes from a running sum over one row per ego of
+    the block; and each block's offset from a running sum over one row per block of the
+    recording. A recording with most of the traffic is thus spread over its id blocks.
     """
-    per_ego = events.groupBy("recording_id", "ego_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("recording_id").orderBy("ego_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_ego.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ev = events.join(offsets, ["recording_id", "ego_id"])
-    local = Window.partitionBy("recording_id", "ego_id").orderBy(
+    rec = "recording_id"
+    per_ego = events.groupBy(rec, "ego_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_ego = per_ego.withColumn("_block", F.floor(F.col("ego_id") / EGO_BLOCK))
+    in_block = Window.partitionBy(rec, "_block").orderBy("ego_id").rowsBetween(Window.unboundedPreceding, -1)
+    per_ego = per_ego.withColumn("_in_block", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    blocks = per_ego.groupBy(rec, "_block").agg(F.sum("_n").alias("_block_n"))
+    earlier = Window.partitionBy(rec).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(rec, "_block", F.coalesce(F.sum("_block_n").over(earlier), F.lit(0)).alias("_before"))
+    offsets = per_ego.join(blocks, [rec, "_block"]).select(
+        rec, "ego_id", (F.col("_before") + F.col("_in_block")).alias("_off")
+    )
+    ev = events.join(offsets, [rec, "ego_id"])
+    local = Window.partitionBy(rec, "ego_id").orderBy(
         "start_frame", _type_order(), F.col("cutin_frame").asc_nulls_first()
     )
     ev = ev.withColumn("event_rank", (F.col("_off") + F.row_number().over(local)).cast("long"))
@@ -340,9 +353,13 @@ def rank_events(events: DataFrame) -> DataFrame:
 
 
 def all_events(clean: DataFrame, cfg: DetectConfig = DetectConfig()) -> DataFrame:
-    """All three scenario kinds in one table with a stable per-recording ``event_rank``."""
+    """All three scenario kinds in one table with a stable per-recording ``event_rank``.
+
+    The detected events are stored once before ranking, because the ranking reads them twice
+    (per-ego counts and the events themselves) and the detectors should run only once.
+    """
     ev = union_events(car_following(clean, cfg), onramp_merge(clean, cfg), lane_cutin(clean, cfg))
-    ranked = rank_events(ev)
+    ranked = rank_events(materialize(ev, "detected"))
     return ranked.select(
         "recording_id", "scenario_type", "ego_id", "start_frame", "end_frame",
         *[n for n, _ in EVENT_COLUMNS], "event_rank",
