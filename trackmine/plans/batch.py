@@ -26,6 +26,7 @@ from trackmine.plans.stage import materialize
 from trackmine.schemas import SAMPLE_COLUMNS, SCENARIO_TYPES, STORED_SAMPLE_COLUMNS
 from trackmine.sources.text import text_scan
 
+TRACK = ["recording_id", "Vehicle_ID"]
 SUMMARY_COLUMNS = [
     "recording_id", "status", "clean_rows", "vehicles", "events", "car_following_events",
     "onramp_merge_events", "lane_cutin_events", "samples", "skipped_events",
@@ -124,12 +125,11 @@ def run_batch(
     """
     out = out_dir.rstrip("/")
     raw = raw_observations(points, lines)
-    clean_ops.write_clean(clean_ops.clean_tracks(raw, cfg.clean), f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("recording_id", F.col("recording_id").cast("long"))
+    # stored once, bucketed by track so the detectors and windowers read it without an
+    # exchange; the run folder gets a copy partitioned by recording
+    clean = materialize(clean_ops.clean_tracks(raw, cfg.clean), "clean", TRACK)
+    clean_ops.write_clean(clean, f"{out}/clean")
     recs = materialize(recordings_of(points, lines))
-    # restrict the read-back to this run's recordings (a folder may hold earlier runs)
-    clean = clean.join(recs, "recording_id", "left_semi")
-    clean = materialize(clean.select(*clean_ops.CLEAN_COLUMNS))
     events = materialize(detect.all_events(clean, cfg.detect))
     detect.write_events(events, f"{out}/events")
     sample_df = materialize(cut_samples(clean, events, cfg, windower))
