@@ -50,3 +50,28 @@ def test_detectors_reuse_the_track_partitioning(spark, data_root):
 
     assert _plan(detect.onramp_merge(clean)).count("Exchange") == 0
     assert _plan(detect.leader_changes(clean)).count("Exchange") == 0
+
+
+def test_gap_aware_windows_leave_the_clean_table_in_place(spark, data_root):
+    from trackmine.operators import samples
+
+    clean = jobs.clean_points(spark, f"{data_root}/sf0.01")
+    events = jobs.events_of(clean)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(samples.ego_points_gap_aware(clean, events))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # only the event table is shuffled onto the clean table's buckets
+    assert plan.count("Exchange") == 1
+    lines = plan.split("\n")
+    at = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    depth = lines[at].index("Exchange")
+    below = []
+    for line in lines[at + 1:]:
+        stripped = line.lstrip(" :|+-")
+        if len(line) - len(stripped) <= depth:
+            break
+        below.append(line)
+    assert any("FileScan" in line for line in below)
+    assert not any("trackmine_clean" in line for line in below)

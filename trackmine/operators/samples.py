@@ -10,9 +10,9 @@ Two windowers exist:
 Both pick neighbours by the distance between centroids, not frame by frame.
 
 Plan notes. Inside this module an event is keyed by (recording_id, event_rank), two non-null
-longs, which keeps join keys narrow. The midpoint lookup of the gap-aware windower is an as-of
-join written as a union of event markers and track rows under one window; the window rows are
-then read from the same partitioning, so picking 50 rows costs no extra exchange. The
+longs, which keeps join keys narrow. The gap-aware windower joins the events to their ego
+tracks on the key the clean table is bucketed on, then numbers each event's track rows under
+one window per (track, event): the clean table is never reshuffled for it. The
 neighbour search is an equi-join on (recording_id, frame): its output is bounded by 50 x
 vehicles on the road per event, and one aggregate gives counts, centroids and point lists.
 """
@@ -56,71 +56,58 @@ def track_index(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- gap-aware
 
 
-def _locate(clean: DataFrame, events: DataFrame, cfg: SampleConfig) -> DataFrame:
-    """Event markers and track rows under one (recording, vehicle) window.
+def _event_tracks(clean: DataFrame, events: DataFrame) -> DataFrame:
+    """Every clean row of each event's ego track, with the event's rank and midpoint.
 
-    Markers sort before rows of the same frame, so a marker's running row count is the
-    number of ego rows with a frame below the midpoint. Returns both kinds of rows with
-    ``_cum`` (running row count) and ``_n`` (track rows).
+    The join key is the track key the clean table is bucketed on, so only the small event
+    table moves; the clean rows stay where they are.
     """
-    rows = clean.select(
-        "recording_id", "Vehicle_ID", "Frame_ID", "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
-        F.lit(1).alias("_is_row"), F.lit(None).cast("long").alias("event_rank"),
-    )
-    markers = events.select(
-        "recording_id",
-        F.col("ego_id").alias("Vehicle_ID"),
-        _mid(events).alias("Frame_ID"),
-        *[F.lit(None).cast(t).alias(c) for c, t in [
-            ("x_m", "double"), ("y_m", "double"), ("speed_ms", "double"),
-            ("accel_ms2", "double"), ("Lane_ID", "long")]],
-        F.lit(0).alias("_is_row"),
-        "event_rank",
+    ev = events.select(
+        "recording_id", F.col("ego_id").alias("Vehicle_ID"), "event_rank", _mid(events).alias("_mid")
     )
-    u = rows.unionByName(markers)
-    run = Window.partitionBy(*TRACK).orderBy("Frame_ID", "_is_row").rowsBetween(
-        Window.unboundedPreceding, 0
+    rows = clean.select(
+        "recording_id", "Vehicle_ID", "Frame_ID", "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID"
     )
-    return u.withColumns(
+    return rows.join(ev, TRACK)
+
+
+def _gap_aware_rows(clean: DataFrame, events: DataFrame, cfg: SampleConfig) -> DataFrame:
+    """Each event's track rows with ``position`` (0-based, by frame), ``track_rows`` and
+    ``first_row``, the position where the event's 50-row window starts.
+
+    The window starts ``half_window`` rows before the first row at or after the midpoint
+    and is shifted to stay inside the track. The windows are keyed by track and event, a
+    refinement of the join's partitioning, so they add a sort but no exchange.
+    """
+    per_event = Window.partitionBy(*TRACK, "event_rank")
+    j = _event_tracks(clean, events).withColumns(
         {
-            "_cum": F.sum("_is_row").over(run),
-            "_n": F.sum("_is_row").over(Window.partitionBy(*TRACK)),
+            "position": (F.row_number().over(per_event.orderBy("Frame_ID")) - 1).cast("long"),
+            "track_rows": F.count(F.lit(1)).over(per_event),
+            "_below": F.count_if(F.col("Frame_ID") < F.col("_mid")).over(per_event),
         }
     )
+    first = F.greatest(
+        F.lit(0), F.least(F.col("_below") - cfg.half_window, F.col("track_rows") - cfg.window_rows)
+    )
+    return j.withColumn("first_row", first.cast("long"))
 
 
 def gap_aware_points(clean: DataFrame, events: DataFrame, cfg: SampleConfig):
-    """(marks, points): one mark per event with i0 and n, and the 50 ego rows per kept event."""
-    loc = _locate(clean, events, cfg)
-    n_rows, half = cfg.window_rows, cfg.half_window
-    marks = loc.filter(F.col("_is_row") == 0).select(
-        "recording_id",
-        "event_rank",
-        "Vehicle_ID",
-        F.col("_n").cast("long").alias("track_rows"),
-        F.greatest(
-            F.lit(0), F.least(F.col("_cum") - half, F.col("_n") - n_rows)
-        ).cast("long").alias("first_row"),
+    """(marks, points): one mark per event with first_row and track_rows, and the 50 ego
+    rows of each event whose track has at least 50 rows."""
+    rows = _gap_aware_rows(clean, events, cfg)
+    n_rows = cfg.window_rows
+    marks = rows.filter(F.col("position") == 0).select(
+        "recording_id", "event_rank", "Vehicle_ID", "track_rows", "first_row"
     )
-    rows = loc.filter(F.col("_is_row") == 1).select(
-        "recording_id", "Vehicle_ID", "Frame_ID", "x_m", "y_m", "speed_ms", "accel_ms2",
-        "Lane_ID", (F.col("_cum") - 1).cast("long").alias("position"),
+    in_window = (F.col("track_rows") >= n_rows) & F.col("position").between(
+        F.col("first_row"), F.col("first_row") + (n_rows - 1)
     )
-    kept = marks.filter(F.col("track_rows") >= n_rows).alias("m")
-    r = rows.alias("r")
-    # Both sides keep the (recording_id, Vehicle_ID) partitioning of the window above, so this
-    # join needs no exchange; the position range is a residual test within one track.
-    cond = [
-        F.col("m.recording_id") == F.col("r.recording_id"),
-        F.col("m.Vehicle_ID") == F.col("r.Vehicle_ID"),
-        F.col("r.position").between(F.col("m.first_row"), F.col("m.first_row") + (n_rows - 1)),
-    ]
-    pts = kept.join(r, cond).select(
-        F.col("m.recording_id").alias("recording_id"), F.col("m.event_rank").alias("event_rank"),
-        F.col("m.Vehicle_ID").alias("ego_id"),
-        (F.col("r.position") - F.col("m.first_row")).alias("pos"),
-        F.col("r.Frame_ID").alias("frame"), *[F.col(f"r.{c}").alias(c) for c in
-                                              ["x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID"]],
+    pts = rows.filter(in_window).select(
+        "recording_id", "event_rank", F.col("Vehicle_ID").alias("ego_id"),
+        (F.col("position") - F.col("first_row")).alias("pos"),
+        F.col("Frame_ID").alias("frame"), "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
     )
     return marks, pts
 
