@@ -75,3 +75,30 @@ def test_gap_aware_windows_leave_the_clean_table_in_place(spark, data_root):
         below.append(line)
     assert any("FileScan" in line for line in below)
     assert not any("trackmine_clean" in line for line in below)
+
+
+def _exchanges_over_clean(plan: str) -> int:
+    """Shuffles that read the stored clean table directly, with no join in between."""
+    lines = plan.split("\n")
+    found = 0
+    for at, line in enumerate(lines):
+        if "Exchange" not in line or "BroadcastExchange" in line:
+            continue
+        depth = line.index("Exchange")
+        for child in lines[at + 1:]:
+            if len(child) - len(child.lstrip(" :|+-")) <= depth or "Join" in child:
+                break
+            if "trackmine_clean" in child:
+                found += 1
+                break
+    return found
+
+
+def test_validation_reads_clean_tracks_in_place(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.validate_following(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "trackmine_clean" in plan
+    assert _exchanges_over_clean(plan) == 0
