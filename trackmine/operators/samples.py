@@ -26,6 +26,7 @@ from trackmine.config import SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators.clean import CLEAN_TRACKS_SQL
 from trackmine.operators.detect import ALL_EVENTS_SQL
+from trackmine.plans.stage import materialize
 from trackmine.schemas import EVENT_KEY, SAMPLE_COLUMNS, SAMPLE_EVENT_NAMES
 
 TRACK = ["recording_id", "Vehicle_ID"]
@@ -241,12 +242,13 @@ def recording_frame_range(clean: DataFrame) -> DataFrame:
 def fixed_bounds(clean: DataFrame, events: DataFrame, cfg: SampleConfig = SampleConfig()) -> DataFrame:
     """Per event: the 50-frame window centred on its midpoint, clamped to the recording.
 
-    The per-recording range table has one row per recording; adaptive execution broadcasts it
-    when its measured size is small and keeps a shuffle join otherwise.
+    The per-recording range table has one row of three longs per recording and is broadcast,
+    so events of a recording holding most of the traffic are not gathered into one task.
     """
     span = cfg.window_rows - 1
     ev = events.select(*EV, "ego_id", _mid(events).alias("_mid"))
-    ev = ev.join(recording_frame_range(clean), "recording_id")
+    # one row per recording, so the range table is bounded by the number of input files
+    ev = ev.join(F.broadcast(recording_frame_range(clean)), "recording_id")
     s0 = F.greatest(F.col("lo"), F.col("_mid") - cfg.half_window)
     ev = ev.withColumn("window_end_frame", F.least(F.col("hi"), s0 + span))
     ev = ev.withColumn("window_start_frame", F.greatest(F.col("lo"), F.col("window_end_frame") - span))
@@ -265,18 +267,28 @@ def _fixed_candidates(clean: DataFrame, bounds: DataFrame) -> DataFrame:
     return frames.join(rows, ["recording_id", "frame"])
 
 
+def _fixed_ego_rows(clean: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The ego's rows inside each event's range, fetched on the clean table's track key."""
+    rows = clean.select(
+        "recording_id", "Vehicle_ID", F.col("Frame_ID").alias("frame"),
+        "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
+    )
+    b = bounds.select(*EV, F.col("ego_id").alias("Vehicle_ID"), "window_start_frame", "window_end_frame")
+    j = rows.join(b, TRACK)
+    return j.filter(F.col("frame").between(F.col("window_start_frame"), F.col("window_end_frame")))
+
+
 def _fixed_parts(clean: DataFrame, events: DataFrame, cfg: SampleConfig):
-    bounds = fixed_bounds(clean, events, cfg)
-    cand = _fixed_candidates(clean, bounds)
-    ego_rows = cand.filter(F.col("vehicle_id") == F.col("ego_id"))
-    ego = ego_rows.groupBy(*EV).agg(
+    # stored once: both the ego and the neighbour branches read the bounds
+    bounds = materialize(fixed_bounds(clean, events, cfg), "fixed-bounds")
+    # bounds are a function of the event, so they ride along as grouping columns
+    ego = _fixed_ego_rows(clean, bounds).groupBy(*EV, "window_start_frame", "window_end_frame").agg(
         F.count(F.lit(1)).alias("ego_frame_count"),
         F.avg("x_m").alias("_cx"),
         F.avg("y_m").alias("_cy"),
         F.array_sort(F.collect_list(_payload_point(cfg.payload_decimals))).alias("ego_trajectory"),
     )
-    ego = ego.join(bounds.select(*EV, "window_start_frame", "window_end_frame"), EV)
-    others = cand.filter(F.col("vehicle_id") != F.col("ego_id"))
+    others = _fixed_candidates(clean, bounds).filter(F.col("vehicle_id") != F.col("ego_id"))
     stats = _with_distance(_neighbour_stats(others, cfg), ego)
     return bounds, ego, stats
 
