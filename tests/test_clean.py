@@ -68,3 +68,25 @@ def test_first_in_file_order_wins(spark):
     clean = C.clean_tracks(raw).collect()
     assert [(r.Frame_ID, r.Preceding, r.Space_Headway) for r in clean] == [(6, 0, -1.0)]
     assert clean[0].lateral_disp is None
+
+
+def test_copied_lines_count_as_duplicates(spark):
+    # made-up rows: line 1 is copied 40 times, line 2 repeats its frame, line 3 lacks a field
+    from trackmine.schemas import RAW_COLUMNS, SOURCE_COLUMNS
+    from pyspark.sql import types as T
+
+    base = dict(Vehicle_ID=4, Frame_ID=1, Total_Frames=9, Global_Time=1000, Local_X=10.0, Local_Y=100.0,
+                Global_X=0.0, Global_Y=0.0, v_Length=15.0, v_Width=6.0, v_Class=2, v_Vel=30.0, v_Acc=0.0,
+                Lane_ID=2, Preceding=0, Following=0, Space_Headway=-1.0, Time_Headway=-1.0)
+    rows = [dict(base, recording_id=3, line_no=1)] * 40
+    rows += [dict(base, recording_id=3, line_no=2), dict(base, recording_id=3, line_no=3, v_Vel=None)]
+    schema = T.StructType([T.StructField("recording_id", T.LongType()), T.StructField("line_no", T.LongType())]
+                          + [T.StructField(n, t) for n, t in SOURCE_COLUMNS])
+    raw = spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], schema).repartition(4)
+    funnel = {r.rule: r for r in C.cleaning_funnel(raw).collect()}
+    assert funnel["missing"].rows_before == 42 and funnel["missing"].rows_removed == 1
+    assert funnel["duplicate"].rows_removed == 40
+    assert funnel["plausibility"].rows_after == 1
+    assert [(r.Frame_ID, r.Vehicle_ID) for r in C.clean_tracks(raw).collect()] == [(1, 4)]
+    assert C.coerce_and_fill(raw).count() == 41
+    assert [r.line_no for r in C.dedup_first(raw).collect()] == [1]

@@ -39,9 +39,14 @@ def test_columns_are_pruned_at_the_scan(spark, data_root):
         assert "Global_X" in line
 
 
-def test_one_exchange_for_cleaning_and_leader_changes(spark, data_root):
+def test_cleaning_and_leader_changes_shuffle_twice(spark, data_root):
+    """Once to collapse copied lines (combined before the shuffle), once per track."""
     plan = _plan(jobs.leader_changes(spark, f"{data_root}/sf0.01"))
-    assert plan.count("Exchange") == 1
+    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
+    assert len(exchanges) == 2
+    assert "line_no" in exchanges[1] and "line_no" not in exchanges[0]
+    # copies are combined by a partial aggregate below the first shuffle
+    assert "HashAggregate" in plan.split(exchanges[1])[1]
 
 
 def test_detectors_reuse_the_track_partitioning(spark, data_root):

@@ -4,9 +4,11 @@ Rules, in order: null out non-finite values and drop rows missing a mandatory fi
 first row in file order per (recording, vehicle, frame); keep the road segment and known lanes;
 convert to SI units; take the previous row's lane, speed and position; drop implausible rows.
 
-All per-track work runs over one hash partitioning on (recording_id, Vehicle_ID): the
-duplicate test and the lags share a single exchange and a single sort. A track is one
-vehicle's pass over a 1,650 ft segment, so no partition key grows with the recording.
+Identical lines are first collapsed by an aggregate that combines them before its shuffle,
+so repeated lines never pile up in one task. All per-track work then runs over one hash
+partitioning on (recording_id, Vehicle_ID): the duplicate test and the lags share a single
+exchange and a single sort. A track is one vehicle's pass over a 1,650 ft segment, so once
+copies are collapsed no partition key grows with the recording.
 """
 
 from __future__ import annotations
@@ -109,14 +111,30 @@ def _add_lags(df: DataFrame) -> DataFrame:
     )
 
 
+def _collapse_copies(raw: DataFrame) -> DataFrame:
+    """One row per raw line, with ``_copies``, the number of times the line occurs.
+
+    Lines with the same recording and line number are copies of one line. The aggregate
+    combines them inside each input task before the shuffle, so a line repeated any number
+    of times moves as at most one row per task, and the per-track sort that follows sees
+    each line once however heavily a vehicle's lines are repeated. The vehicle and frame are
+    part of the key, so two different lines never merge even if a recording arrives in two
+    forms; the other columns are carried with ``first`` so unused ones are still pruned.
+    """
+    key = ["recording_id", "line_no", "Vehicle_ID", "Frame_ID"]
+    rest = [c for c in RAW_COLUMNS if c not in key]
+    return raw.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_copies"))
+
+
 def _firsts(raw: DataFrame) -> DataFrame:
-    """All rows with the ``_first`` flag; incomplete rows are dropped only after the window.
+    """Distinct lines with ``_copies`` and the ``_first`` flag; incomplete lines are dropped
+    only after the window.
 
     Keeping them through the window means no filter on the coerced values sits right above
     the source, so parsed text columns are computed once per row instead of being
     substituted into a pushed-down filter.
     """
-    return _flag_first(_coerce(raw))
+    return _flag_first(_coerce(_collapse_copies(raw)))
 
 
 def dedup_first(raw: DataFrame) -> DataFrame:
@@ -168,9 +186,16 @@ def cleaning_funnel(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFra
         .when(~in_lane(cfg), "lane")
         .when(~plausible(cfg), "plausibility")
     )
+    # a kept line's copies are duplicates of it; every other line is charged with its copies
+    charged = F.when(F.col("_first"), F.lit(1)).otherwise(F.col("_copies"))
+    extra = {"duplicate": F.sum(F.when(F.col("_first"), F.col("_copies") - 1).otherwise(0))}
     per_rec = df.withColumn("_rule", rule).groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        *[F.count_if(F.col("_rule") == r).alias(f"n_{r}") for r in RULES],
+        F.sum("_copies").alias("raw_rows"),
+        *[
+            (F.coalesce(F.sum(F.when(F.col("_rule") == r, charged)), F.lit(0)) + extra.get(r, F.lit(0)))
+            .cast("long").alias(f"n_{r}")
+            for r in RULES
+        ],
     )
     # one row per rule, rows_before reduced by every earlier rule's removals
     parts = []
