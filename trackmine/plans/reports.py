@@ -44,9 +44,14 @@ def site_scenario_rates(events: DataFrame, points: DataFrame, recordings: DataFr
     per_site = recs.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("recordings"), F.sum("_hours").alias("recorded_hours")
     )
-    ev = events.join(recs.select("recording_id", "site_id"), "recording_id").groupBy("site_id").agg(
+    # events are counted per recording first (combined before the shuffle), so only one row
+    # per recording meets the recording metadata
+    per_rec = events.groupBy("recording_id").agg(
         *[F.count_if(F.col("scenario_type") == t).alias(f"{t}_events") for t in SCENARIO_TYPES]
     )
+    ev = per_rec.join(recs.select("recording_id", "site_id"), "recording_id").groupBy("site_id").agg(
+        *[F.sum(f"{t}_events").alias(f"{t}_events") for t in SCENARIO_TYPES]
+    )
     site = per_site.join(sites.select("site_id", "site_code"), "site_id").join(ev, "site_id", "left")
     out = per_type(site, ["site_id", "site_code", "recordings", "recorded_hours"], ["events"])
     rate = F.when(F.col("recorded_hours") > 0, F.col("events") / F.col("recorded_hours"))
