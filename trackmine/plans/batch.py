@@ -139,7 +139,7 @@ def run_batch(
     _write_by_recording(summary, f"{out}/summary")
     stored_summary = spark.read.parquet(f"{out}/summary")
     stored_summary = stored_summary.withColumn("recording_id", F.col("recording_id").cast("long"))
-    return stored_summary.join(recs, "recording_id", "left_semi").select(*SUMMARY_COLUMNS)
+    return stored_summary.join(F.broadcast(recs), "recording_id", "left_semi").select(*SUMMARY_COLUMNS)
 
 
 def read_stored_samples(spark: SparkSession, out_dir: str, recordings: DataFrame | None = None) -> DataFrame:
@@ -147,5 +147,6 @@ def read_stored_samples(spark: SparkSession, out_dir: str, recordings: DataFrame
     df = spark.read.parquet(f"{out_dir.rstrip('/')}/samples")
     df = df.withColumn("recording_id", F.col("recording_id").cast("long"))
     if recordings is not None:
-        df = df.join(recordings, "recording_id", "left_semi")
+        # a set of recording ids, one per input file: broadcast rather than shuffle samples
+        df = df.join(F.broadcast(recordings), "recording_id", "left_semi")
     return df.select(*STORED_SAMPLE_COLUMNS)

@@ -11,6 +11,7 @@ its recording's files instead of adding rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackmine.config import PipelineConfig
@@ -57,7 +58,8 @@ def process_arrivals(
     announced = reader.parquet(arrivals_path)
 
     def run(batch_df: DataFrame, epoch_id: int) -> None:
-        recs = batch_df.select("recording_id").distinct()
+        # one id per announced file: broadcast, so a large recording's rows are not shuffled
+        recs = F.broadcast(batch_df.select("recording_id").distinct())
         pts = points.join(recs, "recording_id", "left_semi") if points is not None else None
         lns = lines.join(recs, "recording_id", "left_semi") if lines is not None else None
         batch.run_batch(spark, pts, lns, out_dir, windower=windower, cfg=cfg)
