@@ -109,3 +109,30 @@ def test_sink_payloads_round_trip(spark, platoons):
     assert {r.ingested_at for r in stored.select("ingested_at").distinct().collect()} == {"2027-01-01T00:00:00+00:00"}
     empty = stored.filter(F.col("surrounding_vehicles") == "[]").count()
     assert empty == sm.filter(F.size("surrounding_vehicles") == 0).count()
+
+
+@pytest.mark.parametrize("windower", ["gap_aware", "fixed"])
+def test_recordings_never_mix(spark, platoons, windower):
+    """Recording 1 alone gives the same samples as recording 1 next to recording 2, whose
+    vehicles reuse its ids and whose frames overlap it."""
+    from trackmine.config import PipelineConfig
+    from trackmine.operators import clean as C
+    from trackmine.operators import detect as D
+    from trackmine.sources.tables import track_points
+
+    def samples_of(raw):
+        clean = C.clean_tracks(raw)
+        out = batch.cut_samples(clean, D.all_events(clean), PipelineConfig(), windower)
+        out = out.filter(F.col("recording_id") == 1)
+        return sorted((tuple(r) for r in out.select(*SAMPLE_KEY_AND_PAYLOAD).collect()), key=repr)
+
+    raw = track_points(spark, platoons)
+    alone = samples_of(raw.filter(F.col("recording_id") == 1))
+    assert alone
+    assert samples_of(raw) == alone
+
+
+SAMPLE_KEY_AND_PAYLOAD = [
+    "recording_id", "scenario_type", "ego_id", "event_start_frame", "cutin_frame", "window_start_frame",
+    "window_end_frame", "ego_frame_count", "ego_trajectory", "surrounding_vehicles", "num_surrounding",
+]
