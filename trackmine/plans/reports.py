@@ -124,7 +124,7 @@ def _over(sql: str, source: str) -> str:
 
 
 def _reference_sql():
-    from trackmine.operators.clean import CLEANING_FUNNEL_SQL, CLEAN_TRACKS_SQL
+    from trackmine.operators.clean import CLEANING_FUNNEL_SQL
     from trackmine.operators.detect import ALL_EVENTS_SQL
     from trackmine.operators.samples import WINDOW_BOUNDS_GAP_AWARE_SQL
 
