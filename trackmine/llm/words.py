@@ -46,6 +46,18 @@ def word_hashes(text: bytes, lower: bool = False) -> tuple[np.ndarray, np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts, ends
 
 
+class Sequence:
+    """Hashes of any stretch of words, from one running sum."""
+
+    def __init__(self, hashes: np.ndarray):
+        up, self.down = _powers(len(hashes) + 1)
+        self.sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * up[: len(hashes)], out=self.sums[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash for every ``n`` consecutive words; a shorter text is one run, an empty one none."""
     if not len(hashes):
