@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmine.plans.stage import materialize
+
 #: A candidate: 16 or more characters of keys and hashes, with a digit among the first 16 or so.
 CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,15}[0-9])[A-Za-z0-9_+/=-]{16,}"
 AROUND = 40
@@ -112,7 +114,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
     a credential before the string decides. ``secret`` is true from ``threshold`` on. Documents
     without candidates give no rows; repeated documents give repeated rows.
     """
-    found = candidates(docs)
+    found = materialize(candidates(docs), "candidates")
     model = train_forest(surely_labelled(found) if labelled is None else labelled)
     seen = features(found)
     if model is None:
