@@ -41,8 +41,13 @@ def compress(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_names(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For every window the least name inside it that does not depend on what is around it."""
+    """For every window a name inside it that does not depend on what is around it.
+
+    It is the name that covers most words, so that chance rarely shares it; ties go by hash.
+    """
     names, starts = compress(hashes)
+    short = (LONGEST - np.diff(starts, append=len(hashes))).astype(np.uint64)
+    names = short << np.uint64(64 - ROUNDS) | names >> np.uint64(ROUNDS)
     least = np.full(len(hashes), np.iinfo(np.uint64).max, np.uint64)
     least[starts] = names
     span, width = window - 2 * MARGIN - LONGEST + 1, 1
@@ -111,14 +116,17 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 words = Sequence(hashes)
                 single = words.between(np.arange(len(names)), np.arange(window, len(hashes) + 1))
                 whole = words.between(starts, ends + window - 1).view(np.int64)
-                rows += [(w, doc_id, a, b, single[a:b].tobytes()) for w, a, b in zip(whole.tolist(), starts.tolist(), ends.tolist())]
+                own = names[starts].view(np.int64).tolist()
+                rows += [(n, w, doc_id, a, b, single[a:b].tobytes()) for n, w, a, b in zip(own, whole.tolist(), starts.tolist(), ends.tolist())]
             if rows:
-                yield pd.DataFrame(rows, columns=["stretch", "doc_id", "start", "end", "windows"])
+                yield pd.DataFrame(rows, columns=["name", "stretch", "doc_id", "start", "end", "windows"])
 
-    schema = "stretch long, doc_id long, start int, end int, windows binary"
+    schema = "name long, stretch long, doc_id long, start int, end int, windows binary"
     spans = materialize(docs.mapInPandas(stretches, schema), "stretches")
-    first = spans.groupBy("stretch").agg(F.min("doc_id").alias("first"))
-    spans = spans.join(first, "stretch")
+    first = spans.groupBy("name", "stretch").agg(F.min("doc_id").alias("first"))
+    # equal windows have one name: where it stands for one stretch only, there is no more to find
+    several = first.groupBy("name").agg((F.min("stretch") < F.max("stretch")).alias("several"))
+    spans = spans.join(first.join(several, "name"), ["name", "stretch"])
     whole = spans.where("first < doc_id").select("doc_id", "start", "end")
 
     def singly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +139,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                     "doc_id": np.repeat(batch["doc_id"].to_numpy(), size), "start": np.repeat(batch["start"].to_numpy(), size) + step,
                 })
 
-    rest = spans.where("first = doc_id").select("doc_id", "start", "end", "windows")
+    rest = spans.where("first = doc_id and several").select("doc_id", "start", "end", "windows")
     rest = materialize(rest.mapInPandas(singly, "window long, doc_id long, start int"), "windows")
     first = rest.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = rest.join(first.drop("last"), "window").where("first < doc_id").select("doc_id", "start", (F.col("start") + 1).alias("end"))
