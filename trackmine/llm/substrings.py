@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,9 +141,9 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 })
 
     rest = spans.where("first = doc_id and several").select("doc_id", "start", "end", "windows")
-    rest = materialize(rest.mapInPandas(singly, "window long, doc_id long, start int"), "windows")
-    first = rest.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = rest.join(first.drop("last"), "window").where("first < doc_id").select("doc_id", "start", (F.col("start") + 1).alias("end"))
+    rest = rest.mapInPandas(singly, "window long, doc_id long, start int")
+    first = rest.groupBy("window").agg(F.min("doc_id").alias("first"))
+    single = rest.join(first, "window").where("first < doc_id").select("doc_id", "start", (F.col("start") + 1).alias("end"))
     ranges = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return ranges.select("doc_id", F.transform("ranges", lambda r: F.array(r["start"], r["end"] + (window - 1))).alias("ranges"))
 
@@ -157,11 +158,15 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     document and stay copies; a document without doc_id stays whole.
     """
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in texts], dtype=object)
+
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, some in zip(texts, ranges):
-            raw = (text or "").encode("utf-8", "surrogatepass")
+        for packed, some in zip(texts, ranges):
+            raw = zlib.decompress(packed)
             _, starts, ends = word_hashes(raw)
             keep = np.ones(len(starts), bool)
             if some is not None:
@@ -173,8 +178,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     own = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "kept")]
     ranges = repeated_passages(docs, window).select(F.col("doc_id").alias("_id"), F.col("ranges").alias("_ranges"))
-    out = docs.select(*own, "text").join(ranges, F.col("doc_id") == F.col("_id"), "left")
-    return out.select(*own, cut("text", "_ranges").alias("_cut")).select(*own, "_cut.*")
+    # texts are most of what is shuffled, so they travel packed
+    out = docs.select(*own, pack("text").alias("_text")).join(ranges, F.col("doc_id") == F.col("_id"), "left")
+    return out.select(*own, cut("_text", "_ranges").alias("_cut")).select(*own, "_cut.*")
 
 
 def repeat_digests(spark, folder: str) -> DataFrame:
