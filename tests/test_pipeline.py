@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import build_platoons
+from trackmine.operators import detect
 from trackmine.plans import batch, jobs
-from trackmine.sources.stored import read_event_tables
+from trackmine.schemas import EGO_TRAJECTORY
+from trackmine.sources.stored import decode_payload, read_event_tables
 from trackmine.sources.tables import track_points
 from trackmine.streaming import incremental
 
@@ -37,7 +39,7 @@ def test_batch_run_stores_every_stage_and_reruns_in_place(spark, platoons, out_d
     first = batch.read_stored_samples(spark, out_dir)
     assert first.count() == 106
     first_keys = _sample_keys(first)
-    parts = sorted(p for p in os.listdir(f"{out_dir}/clean") if p.startswith("recording_id="))
+    parts = sorted(p for p in os.listdir(f"{out_dir}/clean") if p[len("recording_id="):].isdigit())
     assert parts == ["recording_id=1", "recording_id=2"]
     events = read_event_tables(spark, f"{out_dir}/events")
     assert events.count() == 126
@@ -97,3 +99,69 @@ def test_incremental_equals_batch_after_restart_and_replay(spark, platoons):
     assert final.count() == 106
     assert _sample_keys(final) == _sample_keys(jobs.samples_gap_aware(spark, platoons).withColumn(
         "ego_trajectory", F.to_json("ego_trajectory")).withColumn("surrounding_vehicles", F.to_json("surrounding_vehicles")))
+
+
+def test_rerun_without_events_leaves_none(spark, platoons, out_dir):
+    points = track_points(spark, platoons)
+    batch.run_batch(spark, points, None, out_dir)
+    # a rerun of recording 1 in which every vehicle is seen twice only
+    short = points.filter("recording_id = 1 and Frame_ID <= 2")
+    assert [r.events for r in batch.run_batch(spark, short, None, out_dir).collect()] == [0]
+    for df in (batch.read_stored_samples(spark, out_dir), batch.read_stored_events(spark, out_dir)):
+        assert {r.recording_id for r in df.select("recording_id").distinct().collect()} == {2}
+
+
+@pytest.mark.parametrize("name", ["sink_samples", "event_table_scan", "scenario_run", "scenario_run_fixed", "incremental_samples"])
+def test_stored_stages_without_detections(spark, data_root, name):
+    """Recordings too small for any event give typed tables."""
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    assert df.schema["recording_id"].dataType.typeName() == "long"
+    assert df.filter("scenario_type is null").count() == 0
+
+
+def test_announced_recording_without_rows(spark, platoons, out_dir):
+    schema = "arrival_id bigint, recording_id bigint, uri string, received_at timestamp, size_bytes bigint"
+    spark.createDataFrame([(1, 77, "u", None, 1)], schema).write.parquet(f"{out_dir}/arrivals")
+    incremental.process_arrivals(spark, f"{out_dir}/arrivals", track_points(spark, platoons), None, f"{out_dir}/out", f"{out_dir}/ckpt")
+    assert batch.read_stored_samples(spark, f"{out_dir}/out").isEmpty()
+
+
+def test_jobs_store_what_they_return(spark, platoons, out_dir):
+    spark.conf.set(jobs.OUTPUT_KEY, out_dir)
+    try:
+        clean, events = jobs.clean_tracks(spark, platoons), jobs.all_events(spark, platoons)
+        windows = jobs.samples_gap_aware(spark, platoons)
+    finally:
+        spark.conf.unset(jobs.OUTPUT_KEY)
+    found = {name.split("_")[0]: f"{out_dir}/{name}" for name in os.listdir(out_dir)}
+    assert set(found) == {"clean", "events", "samples"}
+    assert spark.read.parquet(found["clean"]).count() == clean.count()
+    assert read_event_tables(spark, found["events"]).count() == events.count() == 126
+    assert spark.read.parquet(found["samples"]).count() == windows.count() == 106
+    # one file per small recording, however many partitions wrote it
+    assert [len([f for f in os.listdir(f"{found['clean']}/recording_id={r}") if f.endswith(".parquet")]) for r in (1, 2)] == [1, 1]
+
+
+def test_type_without_events_is_an_empty_table(spark, platoons, out_dir):
+    events = jobs.events_of(jobs.clean_points(spark, platoons)).filter("scenario_type = 'lane_cutin'")
+    detect.write_events(events, out_dir)
+    assert spark.read.parquet(f"{out_dir}/scenario_type=car_following").count() == 0
+    assert read_event_tables(spark, out_dir).count() == events.count() > 0
+
+
+def test_unreadable_event_table_is_reported(spark, platoons, out_dir, caplog):
+    detect.write_events(jobs.events_of(jobs.clean_points(spark, platoons)), out_dir)
+    # deliberately damaged file
+    folder = f"{out_dir}/scenario_type=onramp_merge/recording_id=1"
+    with open(f"{folder}/part-bad.parquet", "w") as file:
+        file.write("not a table")
+    left = read_event_tables(spark, out_dir)
+    assert "onramp_merge" in caplog.text and left.filter("scenario_type = 'onramp_merge'").isEmpty() and not left.isEmpty()
+
+
+def test_only_json_lists_are_payloads(spark):
+    # deliberately bad payloads
+    texts = ['[{"frame": 1}]', '[{"frame": 1}] xx', '{"frame": 1}', "", None, "[", " [] "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [len(r.p) for r in df.select("i", decode_payload(F.col("t"), EGO_TRAJECTORY).alias("p")).orderBy("i").collect()]
+    assert got == [1, 0, 0, 0, 0, 0, 0]

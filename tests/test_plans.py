@@ -39,14 +39,16 @@ def test_columns_are_pruned_at_the_scan(spark, data_root):
         assert "Global_X" in line
 
 
-def test_cleaning_and_leader_changes_shuffle_twice(spark, data_root):
-    """Once to collapse copied lines (combined before the shuffle), once per track."""
+def test_cleaning_and_leader_changes_shuffle_once(spark, data_root):
+    """Deduplication, lags and the detector share one exchange by track."""
     plan = _plan(jobs.leader_changes(spark, f"{data_root}/sf0.01"))
-    exchanges = [line for line in plan.split("\n") if "Exchange" in line]
-    assert len(exchanges) == 2
-    assert "line_no" in exchanges[1] and "line_no" not in exchanges[0]
-    # copies are combined by a partial aggregate below the first shuffle
-    assert "HashAggregate" in plan.split(exchanges[1])[1]
+    assert sum("Exchange" in line for line in plan.split("\n")) == 1
+
+
+@pytest.mark.parametrize("name", ["leader_matches", "leader_runs", "car_following", "cutter_lane_use", "lane_cutin"])
+def test_detectors_read_stored_tracks(spark, data_root, name):
+    """The raw table is scanned and cleaned once, before the plan that joins tracks to tracks."""
+    assert "track_points.parquet" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
 
 
 def test_detectors_reuse_the_track_partitioning(spark, data_root):

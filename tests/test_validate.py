@@ -1,166 +1,127 @@
-"""Validation against a row-by-row brute-force recheck written in plain Python."""
+"""The recheck of samples on small made-up tracks, with the result each case must have."""
 
 from __future__ import annotations
 
-import math
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.oracle import duck
-from trackmine.operators import clean as C
 from trackmine.operators import validate as V
 from trackmine.plans import jobs
 
+FRAMES = range(1, 61)
 
-def _fmt(x, d):
-    return f"{round(x, d):.{d}f}"
-
-
-def brute_force(folder: str) -> dict:
-    rows, cols = duck(folder, C.CLEAN_TRACKS_SQL)
-    tracks = {}
-    for row in rows:
-        r = dict(zip(cols, row))
-        tracks.setdefault((r["recording_id"], r["Vehicle_ID"]), {})[r["Frame_ID"]] = r
-    samples, scols = duck(folder, "SELECT * FROM stored_samples")
-    out = {}
-    for row in samples:
-        s = dict(zip(scols, row))
-        rec, ego = s["recording_id"], s["ego_id"]
-        t = s["scenario_type"]
-        issues = []
-        checks = {}
-        ws, we = s["window_start_frame"], s["window_end_frame"]
-        ego_t = tracks.get((rec, ego))
-        if t == "car_following":
-            lid = s["leader_id"]
-            if lid is None or (isinstance(lid, float) and math.isnan(lid)):
-                issues = ["No leader_id recorded"]
-            elif ego_t is None:
-                issues = ["Ego vehicle not found in clean data"]
-            elif tracks.get((rec, int(lid))) is None:
-                issues = ["Leader vehicle not found in clean data"]
-            else:
-                ldr = tracks[(rec, int(lid))]
-                ew = {f: r for f, r in ego_t.items() if ws <= f <= we}
-                lw = {f: r for f, r in ldr.items() if ws <= f <= we}
-                both = sorted(set(ew) & set(lw))
-                if not ew or not lw:
-                    issues = ["No data in window for ego or leader"]
-                elif not both:
-                    issues = ["No overlapping frames between ego and leader"]
-                else:
-                    lane = sum(ew[f]["Lane_ID"] == lw[f]["Lane_ID"] for f in both) / len(both)
-                    gaps = [abs(lw[f]["y_m"] - ew[f]["y_m"]) for f in both]
-                    gap = sum(gaps) / len(gaps)
-                    mv = [abs(lw[f]["y_m"] - ew[f]["y_m"]) / ew[f]["speed_ms"] for f in both if ew[f]["speed_ms"] > 1.0]
-                    thw = sum(mv) / len(mv) if mv else None
-                    ahead = sum(lw[f]["y_m"] > ew[f]["y_m"] for f in both) / len(both)
-                    checks = {"check_lane_match_ratio": round(lane, 3), "check_avg_gap_m": round(gap, 2),
-                              "check_avg_thw_s": None if thw is None else round(thw, 2),
-                              "check_leader_ahead_ratio": round(ahead, 3)}
-                    if lane < 0.8:
-                        issues.append(f"Lane match {_fmt(lane, 2)} < 0.8 threshold")
-                    if gap > 80:
-                        issues.append(f"Avg gap {_fmt(gap, 1)}m > 80.0m threshold")
-                    if thw is not None and (thw < 0.5 or thw > 5.0):
-                        issues.append(f"Time headway {_fmt(thw, 2)}s outside valid range 0.5–5.0s")
-                    if ahead < 0.7:
-                        issues.append(f"Leader ahead only {round(ahead * 100):d}% of frames (should be leading)")
-        elif t == "onramp_merge":
-            if ego_t is None:
-                issues = ["Ego vehicle not found in clean data"]
-            else:
-                ew = [ego_t[f] for f in sorted(ego_t) if ws <= f <= we]
-                if not ew:
-                    issues = ["No ego data in window"]
-                else:
-                    lanes = [r["Lane_ID"] for r in ew]
-                    lat = 0.3048 * sum(r["lateral_disp"] for r in ew if r["lateral_disp"] is not None)
-                    seen = sorted(set(lanes))
-                    trans = 6 in seen and any(x in (1, 2, 3, 4, 5) for x in seen)
-                    checks = {"check_starts_on_ramp": lanes[0] == 6, "check_ends_in_mainline": lanes[-1] in (1, 2, 3, 4, 5),
-                              "check_lane_transition_present": trans, "check_lateral_disp_m": round(lat, 3)}
-                    if lanes[0] != 6:
-                        issues.append(f"Vehicle starts in lane {lanes[0]}, not ramp lane 6")
-                    if lanes[-1] not in (1, 2, 3, 4, 5):
-                        issues.append(f"Vehicle ends in lane {lanes[-1]}, not a mainline lane")
-                    if not trans:
-                        issues.append(f"No ramp→mainline transition found. Lanes seen: {seen}")
-                    if lat < 1.5:
-                        issues.append(f"Lateral displacement {_fmt(lat, 2)}m < 1.5m threshold")
-        elif t == "lane_cutin":
-            cid, f = s["cutter_id"], s["cutin_frame"]
-            if cid is None:
-                issues = ["No cutter_id recorded"]
-            elif ego_t is None:
-                issues = ["Ego vehicle not found in clean data"]
-            elif tracks.get((rec, int(cid))) is None:
-                issues = ["Cutter vehicle not found in clean data"]
-            elif f is None:
-                issues = ["No cutin_frame recorded"]
-            else:
-                f = int(f)
-                cut = tracks[(rec, int(cid))]
-                lanes = {r["Lane_ID"] for fr, r in cut.items() if f - 15 <= fr <= f + 15}
-                changed = len(lanes) > 1
-                before = [r["speed_ms"] for fr, r in ego_t.items() if f - 20 <= fr <= f]
-                after = [r["speed_ms"] for fr, r in ego_t.items() if f <= fr <= f + 30]
-                ea = [r["y_m"] for fr, r in ego_t.items() if f <= fr <= f + 20]
-                ca = [r["y_m"] for fr, r in cut.items() if f <= fr <= f + 20]
-                checks = {"check_cutter_changed_lane": changed, "check_speed_drop_ms": None, "check_cutter_ends_ahead": None}
-                if not changed:
-                    issues.append("Cutter did not change lane near the cut-in frame")
-                if not before or not after:
-                    issues.append("Not enough ego data before/after cutin frame")
-                else:
-                    drop = sum(before) / len(before) - sum(after) / len(after)
-                    checks["check_speed_drop_ms"] = round(drop, 3)
-                    if drop < 1.0:
-                        issues.append(f"Ego speed drop {_fmt(drop, 2)} m/s < 1.0 m/s threshold")
-                if ea and ca:
-                    ahead = sum(ca) / len(ca) > sum(ea) / len(ea)
-                    checks["check_cutter_ends_ahead"] = ahead
-                    if not ahead:
-                        issues.append("Cutter is not ahead of ego after cut-in")
-        else:
-            continue
-        out[s["sample_id"]] = (not issues, "; ".join(issues) if issues else "None", checks)
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_validation_matches_brute_force(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
-    want = brute_force(folder)
-    got = jobs.validate_samples(spark, folder).collect()
-    stored_known, _ = duck(folder, "SELECT count(*) FROM stored_samples WHERE scenario_type IN "
-                                   "('car_following', 'onramp_merge', 'lane_cutin')")
-    assert len(got) == stored_known[0][0]
-    assert want
-    for r in got:
-        passed, issues, checks = want[r.sample_id]
-        assert (r.passed, r.issues) == (passed, issues), (r.sample_id, r.issues, issues)
-        for k, v in checks.items():
-            g = r[k]
-            if isinstance(v, float):
-                assert g is not None and abs(g - v) < 1e-9, (r.sample_id, k, g, v)
-            else:
-                assert g == v, (r.sample_id, k, g, v)
-
-
-def test_reports_agree_with_results(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    res = jobs.validate_samples(spark, folder).collect()
-    rates = {r.scenario_type: r for r in jobs.pass_rates(spark, folder).collect()}
-    assert rates[None].total == len(res)
-    assert rates[None].passed == sum(r.passed for r in res)
-    for t in {r.scenario_type for r in res}:
-        assert rates[t].total == sum(r.scenario_type == t for r in res)
-    tops = jobs.top_failures(spark, folder).collect()
-    assert all(1 <= r.rank <= 3 for r in tops)
-    reasons = jobs.failure_reasons(spark, folder).collect()
-    codes = {code for code, _ in V.REASONS}
-    assert reasons and all(r.reason_code in codes for r in reasons)
-    lines = [r.text for r in jobs.validation_report(spark, folder).orderBy("line_no").collect()]
-    assert lines[0].startswith("TOTAL:")
+
+def _track(vehicle, y, lane=lambda f: 2, speed=lambda f: 10.0, frames=FRAMES, step=0.0):
+    return [(1, vehicle, f, lane(f), float(y(f)), float(speed(f)), step) for f in frames]
+
+
+TRACKS = [
+    *_track(1, lambda f: f),
+    *_track(2, lambda f: f + 20),
+    *_track(3, lambda f: f + 90, lane=lambda f: 3),
+    *_track(4, lambda f: f - 20),
+    *_track(5, lambda f: f, frames=range(1, 26)),
+    *_track(6, lambda f: f, frames=range(26, 51)),
+    *_track(7, lambda f: f + 1.25),
+    *_track(20, lambda f: f, lane=lambda f: 6 if f < 25 else 5, step=0.2),
+    *_track(21, lambda f: f),
+    *_track(22, lambda f: f, lane=lambda f: 5 if f < 25 else 6, step=0.2),
+    *_track(30, lambda f: f, speed=lambda f: 10 if f < 25 else 5),
+    *_track(31, lambda f: f + 10, lane=lambda f: 1 if f < 25 else 2),
+    *_track(32, lambda f: f - 10),
+]
+NO_CHANGE = "Cutter did not change lane near the cut-in frame"
+
+# type, ego, leader, cutter, cut-in frame, window start, expected issues
+CASES = [
+    ("car_following", 1, 2, None, None, 1, "None"),
+    ("car_following", 1, 3, None, None, 1,
+     "Lane match 0.00 < 0.8 threshold; Avg gap 90.0m > 80.0m threshold; Time headway 9.00s outside valid range 0.5–5.0s"),
+    ("car_following", 1, 4, None, None, 1, "Leader ahead only 0% of frames (should be leading)"),
+    ("car_following", 1, 7, None, None, 1, "Time headway 0.12s outside valid range 0.5–5.0s"),
+    ("car_following", 1, None, None, None, 1, "No leader_id recorded"),
+    ("car_following", 99, 2, None, None, 1, "Ego vehicle not found in clean data"),
+    ("car_following", 1, 99, None, None, 1, "Leader vehicle not found in clean data"),
+    ("car_following", 1, 2, None, None, 200, "No data in window for ego or leader"),
+    ("car_following", 5, 6, None, None, 1, "No overlapping frames between ego and leader"),
+    ("onramp_merge", 20, None, None, None, 1, "None"),
+    ("onramp_merge", 21, None, None, None, 1,
+     "Vehicle starts in lane 2, not ramp lane 6; No ramp→mainline transition found. Lanes seen: [2]; "
+     "Lateral displacement 0.00m < 1.5m threshold"),
+    ("onramp_merge", 22, None, None, None, 1, "Vehicle starts in lane 5, not ramp lane 6; Vehicle ends in lane 6, not a mainline lane"),
+    ("onramp_merge", 99, None, None, None, 1, "Ego vehicle not found in clean data"),
+    ("onramp_merge", 20, None, None, None, 200, "No ego data in window"),
+    ("lane_cutin", 30, None, 31, 25, 1, "None"),
+    ("lane_cutin", 1, None, 32, 25, 1,
+     f"{NO_CHANGE}; Ego speed drop 0.00 m/s < 1.0 m/s threshold; Cutter is not ahead of ego after cut-in"),
+    ("lane_cutin", 30, None, 31, 500, 1, f"{NO_CHANGE}; Not enough ego data before/after cutin frame"),
+    ("lane_cutin", 30, None, None, 25, 1, "No cutter_id recorded"),
+    ("lane_cutin", 99, None, 31, 25, 1, "Ego vehicle not found in clean data"),
+    ("lane_cutin", 30, None, 99, 25, 1, "Cutter vehicle not found in clean data"),
+    ("lane_cutin", 30, None, 31, None, 1, "No cutin_frame recorded"),
+    ("unknown", 1, 2, None, None, 1, None),
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark):
+    clean = spark.createDataFrame(
+        TRACKS, "recording_id long, Vehicle_ID long, Frame_ID long, Lane_ID long, y_m double, speed_ms double, lateral_disp double")
+    rows = [(i, 1, kind, ego, leader, cutter, cutin, start, start + 49) for i, (kind, ego, leader, cutter, cutin, start, _) in enumerate(CASES)]
+    samples = spark.createDataFrame(
+        [*rows, rows[2]], "sample_id long, recording_id long, scenario_type string, ego_id long, leader_id long, cutter_id long, "
+        "cutin_frame long, window_start_frame long, window_end_frame long")
+    return V.validate_stored(samples, clean).cache()
+
+
+def test_every_guard_and_check(results):
+    got = {r.sample_id: r for r in results.collect()}
+    assert {i: r.issues for i, r in got.items()} == {i: c[-1] for i, c in enumerate(CASES) if c[-1]}
+    assert all(r.passed == (r.issues == "None") for r in got.values())
+    assert (got[0].check_lane_match_ratio, got[0].check_avg_gap_m, got[0].check_avg_thw_s, got[0].check_leader_ahead_ratio) == (1, 20, 2, 1)
+    assert got[4].check_avg_gap_m is None
+    assert got[9].check_starts_on_ramp and got[9].check_lateral_disp_m == pytest.approx(3.048)
+    assert got[14].check_cutter_changed_lane and got[14].check_cutter_ends_ahead
+
+
+def test_reports(results):
+    rates = {r.scenario_type: (r.total, r.passed) for r in V.pass_rates(results).collect()}
+    assert rates == {None: (22, 3), "car_following": (10, 1), "onramp_merge": (5, 1), "lane_cutin": (7, 1)}
+    metrics = {r.metric: (r.n, r["mean"], r["min"], r["max"]) for r in V.passed_metrics(results).collect()}
+    assert metrics["avg_gap_m"] == (1, 20, 20, 20) and metrics["speed_drop_ms"][0] == 1
+    tops = {(r.scenario_type, r.rank): (r.message, r["count"]) for r in V.top_failures(results).collect()}
+    # the repeated row counts twice; the next messages are tied and go by sample
+    assert tops["car_following", 1] == ("Leader ahead only 0% of frames (should be leading)", 2)
+    assert tops["car_following", 2] == ("Lane match 0.00 < 0.8 threshold", 1)
+    assert tops["lane_cutin", 1] == (NO_CHANGE, 2)
+    reasons = {(r.scenario_type, r.reason_code): r.samples for r in V.failure_reasons(results).collect()}
+    assert reasons["car_following", "leader_behind"] == 1 and reasons["car_following", "time_headway"] == 2
+
+
+def test_numbers_in_messages_are_exact(spark):
+    values = [2.675, 0.125, 0.375, 1.005, 5.015, 0.145, 8.0, 79.995, 1e-9]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", V._fmt(F.col("v"), 2).alias("t")).collect()
+    assert {r.v: r.t for r in rows} == {v: f"{v:.2f}" for v in values}
+
+
+def test_results_and_report_are_stored(spark, data_root, out_dir):
+    spark.conf.set(jobs.OUTPUT_KEY, out_dir)
+    try:
+        got = jobs.validate_samples(spark, f"{data_root}/sf0.01")
+    finally:
+        spark.conf.unset(jobs.OUTPUT_KEY)
+    (folder,) = os.listdir(out_dir)
+    table = spark.read.option("header", True).csv(f"{out_dir}/{folder}/results")
+    assert table.columns == got.columns and table.count() == got.count() > 0
+    assert spark.read.text(f"{out_dir}/{folder}/report").first()[0].startswith("TOTAL:")
+
+
+def test_fresh_samples_are_rechecked(spark, data_root):
+    from tests.fixtures import build_platoons
+
+    folder = build_platoons(data_root)
+    got = jobs.validate_run(spark, folder)
+    assert got.count() == jobs.samples_gap_aware(spark, folder).count() == 106
+    assert got.filter("passed").count() > 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trackmine.config import FT_TO_M, CleanConfig
 from trackmine.functions.numeric import finite_or_null
+from trackmine.plans.store import write_by_recording
 from trackmine.schemas import (
     CLEAN_COLUMNS,
     DOUBLE_SOURCE,
@@ -111,30 +112,14 @@ def _add_lags(df: DataFrame) -> DataFrame:
     )
 
 
-def _collapse_copies(raw: DataFrame) -> DataFrame:
-    """One row per raw line, with ``_copies``, the number of times the line occurs.
-
-    Lines with the same recording and line number are copies of one line. The aggregate
-    combines them inside each input task before the shuffle, so a line repeated any number
-    of times moves as at most one row per task, and the per-track sort that follows sees
-    each line once however heavily a vehicle's lines are repeated. The vehicle and frame are
-    part of the key, so two different lines never merge even if a recording arrives in two
-    forms; the other columns are carried with ``first`` so unused ones are still pruned.
-    """
-    key = ["recording_id", "line_no", "Vehicle_ID", "Frame_ID"]
-    rest = [c for c in RAW_COLUMNS if c not in key]
-    return raw.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest], F.count(F.lit(1)).alias("_copies"))
-
-
 def _firsts(raw: DataFrame) -> DataFrame:
-    """Distinct lines with ``_copies`` and the ``_first`` flag; incomplete lines are dropped
-    only after the window.
+    """Lines with the ``_first`` flag; incomplete lines are dropped only after the window.
 
     Keeping them through the window means no filter on the coerced values sits right above
     the source, so parsed text columns are computed once per row instead of being
     substituted into a pushed-down filter.
     """
-    return _flag_first(_coerce(_collapse_copies(raw)))
+    return _flag_first(_coerce(raw.select(*RAW_COLUMNS)))
 
 
 def dedup_first(raw: DataFrame) -> DataFrame:
@@ -186,14 +171,10 @@ def cleaning_funnel(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFra
         .when(~in_lane(cfg), "lane")
         .when(~plausible(cfg), "plausibility")
     )
-    # a kept line's copies are duplicates of it; every other line is charged with its copies
-    charged = F.when(F.col("_first"), F.lit(1)).otherwise(F.col("_copies"))
-    extra = {"duplicate": F.sum(F.when(F.col("_first"), F.col("_copies") - 1).otherwise(0))}
     per_rec = df.withColumn("_rule", rule).groupBy("recording_id").agg(
-        F.sum("_copies").alias("raw_rows"),
+        F.count(F.lit(1)).alias("raw_rows"),
         *[
-            (F.coalesce(F.sum(F.when(F.col("_rule") == r, charged)), F.lit(0)) + extra.get(r, F.lit(0)))
-            .cast("long").alias(f"n_{r}")
+            F.count_if(F.col("_rule") == r).alias(f"n_{r}")
             for r in RULES
         ],
     )
@@ -234,13 +215,7 @@ def clean_profile(clean: DataFrame) -> DataFrame:
 
 def write_clean(clean: DataFrame, path: str) -> None:
     """Store clean tracks partitioned by recording; rerunning a recording replaces it."""
-    (
-        clean.sortWithinPartitions("recording_id", "Vehicle_ID", "Frame_ID")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("recording_id")
-        .parquet(path)
-    )
+    write_by_recording(clean, path, ["Vehicle_ID", "Frame_ID"])
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -15,6 +15,7 @@ from trackmine.config import FT_TO_M, DetectConfig
 from trackmine.functions.numeric import round_half_even, safe_div
 from trackmine.operators.clean import CLEAN_TRACKS_SQL
 from trackmine.plans.stage import materialize
+from trackmine.plans.store import write_by_recording
 from trackmine.schemas import EVENT_COLUMNS, SCENARIO_TYPES
 
 TRACK = ["recording_id", "Vehicle_ID"]
@@ -367,13 +368,8 @@ def all_events(clean: DataFrame, cfg: DetectConfig = DetectConfig()) -> DataFram
 
 
 def write_events(events: DataFrame, path: str) -> None:
-    """Store events by scenario type and recording; rerunning a recording replaces it."""
-    (
-        events.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("scenario_type", "recording_id")
-        .parquet(path)
-    )
+    """Store events by scenario type and recording, a type without events as an empty table."""
+    write_by_recording(events, path, above={"scenario_type": SCENARIO_TYPES})
 
 
 # --------------------------------------------------------------------------- reference SQL

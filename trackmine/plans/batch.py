@@ -1,7 +1,7 @@
 """The batch job: from raw recordings to stored samples and a per-recording summary.
 
 Stages, each stored under the run's output folder and partitioned by recording so a rerun
-of a recording replaces only its own files:
+of a recording replaces only its own rows, also where it now has none:
 
 * ``clean/``    clean tracks
 * ``events/``   events by scenario type and recording
@@ -14,6 +14,7 @@ lines; every key includes ``recording_id``, so recordings never mix.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,9 @@ from trackmine.config import PipelineConfig
 from trackmine.operators import clean as clean_ops
 from trackmine.operators import detect, samples
 from trackmine.plans.stage import materialize
+from trackmine.plans.store import RUN, read_by_recording, write_by_recording
 from trackmine.schemas import SAMPLE_COLUMNS, SCENARIO_TYPES, STORED_SAMPLE_COLUMNS
+from trackmine.sources.stored import read_event_tables
 from trackmine.sources.text import text_scan
 
 TRACK = ["recording_id", "Vehicle_ID"]
@@ -100,15 +103,6 @@ def cut_samples(clean: DataFrame, events: DataFrame, cfg: PipelineConfig, window
     raise ValueError(f"unknown windower {windower!r}; use 'gap_aware' or 'fixed'")
 
 
-def _write_by_recording(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("recording_id")
-        .parquet(path)
-    )
-
-
 def run_batch(
     spark: SparkSession,
     points: DataFrame | None,
@@ -124,29 +118,38 @@ def run_batch(
     re-read of stored rows, not a re-run of the cleaning.
     """
     out = out_dir.rstrip("/")
+    run = F.lit(uuid.uuid4().hex)
     raw = raw_observations(points, lines)
     # stored once, bucketed by track so the detectors and windowers read it without an
     # exchange; the run folder gets a copy partitioned by recording
     clean = materialize(clean_ops.clean_tracks(raw, cfg.clean), "clean", TRACK)
-    clean_ops.write_clean(clean, f"{out}/clean")
+    clean_ops.write_clean(clean.withColumn(RUN, run), f"{out}/clean")
     recs = materialize(recordings_of(points, lines))
     events = materialize(detect.all_events(clean, cfg.detect))
-    detect.write_events(events, f"{out}/events")
+    detect.write_events(events.withColumn(RUN, run), f"{out}/events")
     sample_df = materialize(cut_samples(clean, events, cfg, windower))
     stored = sink_form(sample_df, ingested_at or utc_stamp())
-    _write_by_recording(stored, f"{out}/samples")
-    summary = summarize(recs, clean, events, sample_df)
-    _write_by_recording(summary, f"{out}/summary")
-    stored_summary = spark.read.parquet(f"{out}/summary")
-    stored_summary = stored_summary.withColumn("recording_id", F.col("recording_id").cast("long"))
-    return stored_summary.join(F.broadcast(recs), "recording_id", "left_semi").select(*SUMMARY_COLUMNS)
+    write_by_recording(stored.withColumn(RUN, run), f"{out}/samples")
+    # last, as it makes this run the one that readers see
+    write_by_recording(summarize(recs, clean, events, sample_df).withColumn(RUN, run), f"{out}/summary")
+    return read_summary(spark, out).join(recs, "recording_id", "left_semi").select(*SUMMARY_COLUMNS)
+
+
+def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per recording of a run folder, with the id of the run that stored it last."""
+    return read_by_recording(spark, f"{out_dir.rstrip('/')}/summary")
 
 
 def read_stored_samples(spark: SparkSession, out_dir: str, recordings: DataFrame | None = None) -> DataFrame:
     """Stored samples of a run folder, optionally only those of the given recordings."""
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/samples")
-    df = df.withColumn("recording_id", F.col("recording_id").cast("long"))
+    out = out_dir.rstrip("/")
+    df = read_by_recording(spark, f"{out}/samples", read_summary(spark, out))
     if recordings is not None:
-        # a set of recording ids, one per input file: broadcast rather than shuffle samples
-        df = df.join(F.broadcast(recordings), "recording_id", "left_semi")
+        df = df.join(recordings, "recording_id", "left_semi")
     return df.select(*STORED_SAMPLE_COLUMNS)
+
+
+def read_stored_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored events of a run folder."""
+    out = out_dir.rstrip("/")
+    return read_event_tables(spark, f"{out}/events", read_summary(spark, out))

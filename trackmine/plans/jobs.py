@@ -8,6 +8,8 @@ once per job.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from trackmine.operators import clean as clean_ops
 from trackmine.operators import audit, detect, samples, scenes, validate
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
-from trackmine.schemas import EVENT_KEY, SAMPLE_COLUMNS
+from trackmine.plans.store import read_by_recording, write_by_recording
+from trackmine.schemas import CLEAN_COLUMNS, EVENT_KEY, SAMPLE_COLUMNS, STORED_SAMPLE_COLUMNS
 from trackmine.session import scratch_path
 from trackmine.sources import stored, text
 from trackmine.sources.tables import read_table, track_points, trajectory_lines
@@ -63,8 +66,14 @@ def monotonic_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Unique, converted vehicle tracks with lagged fields."""
-    return clean_ops.clean_tracks(track_points(spark, folder))
+    """Unique, converted vehicle tracks with lagged fields, stored by recording."""
+    return _stored_clean(spark, clean_ops.clean_tracks(track_points(spark, folder)), "clean")
+
+
+def _stored_clean(spark: SparkSession, clean: DataFrame, name: str) -> DataFrame:
+    out = run_folder(spark, name, stamped=True)
+    clean_ops.write_clean(clean, out)
+    return read_by_recording(spark, out).select(*CLEAN_COLUMNS)
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,47 +91,49 @@ def clean_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def leader_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Constant-leader runs per track, measured against the leader."""
-    return detect.leader_runs(clean_tracks(spark, folder))
+    return detect.leader_runs(clean_points(spark, folder))
 
 
 def leader_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows paired with their leader's row at the same frame."""
-    return detect.leader_matches(clean_tracks(spark, folder))
+    return detect.leader_matches(clean_points(spark, folder))
 
 
 def car_following(spark: SparkSession, folder: str) -> DataFrame:
     """Car-following events."""
-    return detect.car_following(clean_tracks(spark, folder))
+    return detect.car_following(clean_points(spark, folder))
 
 
 def ramp_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Ramp-to-mainline steps with the lateral movement around them."""
-    return detect.ramp_transitions(clean_tracks(spark, folder))
+    return detect.ramp_transitions(clean_ops.clean_tracks(track_points(spark, folder)))
 
 
 def onramp_merge(spark: SparkSession, folder: str) -> DataFrame:
     """On-ramp merge events."""
-    return detect.onramp_merge(clean_tracks(spark, folder))
+    return detect.onramp_merge(clean_ops.clean_tracks(track_points(spark, folder)))
 
 
 def leader_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Leader changes with the ego's speed before and after."""
-    return detect.leader_changes(clean_tracks(spark, folder))
+    return detect.leader_changes(clean_ops.clean_tracks(track_points(spark, folder)))
 
 
 def cutter_lane_use(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each new leader changed lane around the leader change."""
-    return detect.cutter_lane_use(clean_tracks(spark, folder))
+    return detect.cutter_lane_use(clean_points(spark, folder))
 
 
 def lane_cutin(spark: SparkSession, folder: str) -> DataFrame:
     """Lane cut-in events."""
-    return detect.lane_cutin(clean_tracks(spark, folder))
+    return detect.lane_cutin(clean_points(spark, folder))
 
 
 def all_events(spark: SparkSession, folder: str) -> DataFrame:
-    """All scenario events with a stable per-recording rank."""
-    return detect.all_events(clean_points(spark, folder))
+    """All scenario events with a stable per-recording rank, stored by type and recording."""
+    events = events_of(clean_points(spark, folder))
+    detect.write_events(events, run_folder(spark, "events", stamped=True))
+    return events
 
 
 # --------------------------------------------------------------------------- sampling
@@ -134,7 +145,7 @@ def _key(events: DataFrame) -> DataFrame:
 
 def track_index(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each clean row in its track and the track length."""
-    return samples.track_index(clean_tracks(spark, folder))
+    return samples.track_index(clean_ops.clean_tracks(track_points(spark, folder)))
 
 
 def window_bounds_gap_aware(spark: SparkSession, folder: str, cfg: SampleConfig = SampleConfig()) -> DataFrame:
@@ -192,9 +203,11 @@ def neighbours_fixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def samples_gap_aware(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap-aware samples of every detected event."""
+    """Gap-aware samples of every detected event, stored by recording."""
     clean = clean_points(spark, folder)
-    return samples.samples_gap_aware(clean, events_of(clean)).select(*SAMPLE_COLUMNS)
+    out = run_folder(spark, "samples", stamped=True)
+    write_by_recording(samples.samples_gap_aware(clean, events_of(clean)).select(*SAMPLE_COLUMNS), out)
+    return read_by_recording(spark, out).select(*SAMPLE_COLUMNS)
 
 
 def samples_fixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,15 +240,21 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_text_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean tracks of recordings delivered as raw text."""
-    return clean_ops.clean_tracks(text.text_scan(trajectory_lines(spark, folder)))
+    """Clean tracks of recordings delivered as raw text, stored by recording."""
+    return _stored_clean(spark, clean_ops.clean_tracks(text.text_scan(trajectory_lines(spark, folder))), "clean-text")
 
 
 # --------------------------------------------------------------------------- batch runs
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """Output folder of a run: ``trackmine.output.dir`` if set, else a fresh shared folder."""
+def run_folder(spark: SparkSession, name: str, stamped: bool = False) -> str:
+    """Output folder of a run: below ``trackmine.output.dir`` if set, else a fresh shared folder.
+
+    ``stamped`` adds the UTC time, for output that stands by itself; runs that replace what a
+    recording stored before keep one folder.
+    """
+    if stamped:
+        name = f"{name}_{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}Z"
     base = spark.conf.get(OUTPUT_KEY, None)
     if base:
         return f"{base.rstrip('/')}/{name}"
@@ -255,9 +274,9 @@ def sink_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-aware samples in stored form, written under a run folder and read back."""
     clean = clean_points(spark, folder)
     stored = batch.sink_form(samples.samples_gap_aware(clean, events_of(clean)), batch.utc_stamp())
-    out = run_folder(spark, "sink")
-    batch._write_by_recording(stored, f"{out}/samples")
-    return batch.read_stored_samples(spark, out)
+    out = run_folder(spark, "scenario_windows", stamped=True)
+    write_by_recording(stored, out)
+    return read_by_recording(spark, out).select(*STORED_SAMPLE_COLUMNS)
 
 
 def scenario_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +307,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def event_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Events of a run, written per type and recording, read back into one table."""
     clean = clean_points(spark, folder)
-    out = run_folder(spark, "events")
+    out = run_folder(spark, "events", stamped=True)
     detect.write_events(events_of(clean), f"{out}/events")
     return stored.read_event_tables(spark, f"{out}/events")
 
@@ -342,15 +361,22 @@ def stored_sample_decode(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded(spark, folder)
 
 
+def _named_clean(spark: SparkSession, folder: str, decoded: DataFrame) -> DataFrame:
+    """Clean tracks of the vehicles that the samples name; cleaning works per vehicle."""
+    named = decoded.select("recording_id", F.explode(F.array("ego_id", "leader_id", "cutter_id")).alias("Vehicle_ID"))
+    raw = track_points(spark, folder).join(named.distinct(), TRACK_KEY, "left_semi")
+    return materialize(clean_ops.clean_tracks(raw), "clean", TRACK_KEY)
+
+
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_points(spark, folder)
-    return materialize(validate.validate_stored(_decoded(spark, folder), clean))
+    decoded = _decoded(spark, folder)
+    return materialize(validate.validate_stored(decoded, _named_clean(spark, folder, decoded)))
 
 
 def validate_following(spark: SparkSession, folder: str) -> DataFrame:
     """Recheck of stored car-following samples."""
-    clean = clean_points(spark, folder)
     dec = _decoded(spark, folder)
+    clean = _named_clean(spark, folder, dec)
     res = validate.validate_stored(dec.filter(F.col("scenario_type") == "car_following"), clean)
     return res.select(*validate.RESULT_COLUMNS[:8], "check_lane_match_ratio", "check_avg_gap_m",
                       "check_avg_thw_s", "check_leader_ahead_ratio")
@@ -358,8 +384,8 @@ def validate_following(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Recheck of stored on-ramp merge samples."""
-    clean = clean_points(spark, folder)
     dec = _decoded(spark, folder)
+    clean = _named_clean(spark, folder, dec)
     res = validate.validate_stored(dec.filter(F.col("scenario_type") == "onramp_merge"), clean)
     return res.select(*validate.RESULT_COLUMNS[:8], "check_starts_on_ramp", "check_ends_in_mainline",
                       "check_lane_transition_present", "check_lateral_disp_m")
@@ -367,16 +393,18 @@ def validate_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_cutin(spark: SparkSession, folder: str) -> DataFrame:
     """Recheck of stored cut-in samples."""
-    clean = clean_points(spark, folder)
     dec = _decoded(spark, folder)
+    clean = _named_clean(spark, folder, dec)
     res = validate.validate_stored(dec.filter(F.col("scenario_type") == "lane_cutin"), clean)
     return res.select(*validate.RESULT_COLUMNS[:8], "check_cutter_changed_lane", "check_speed_drop_ms",
                       "check_cutter_ends_ahead")
 
 
 def validate_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored sample of a known type validated into one table."""
-    return _validated(spark, folder).select(*validate.RESULT_COLUMNS)
+    """Every stored sample of a known type validated; also stored as CSV, with a text report."""
+    results = _validated(spark, folder)
+    validate.write_validation(results, run_folder(spark, "validation", stamped=True))
+    return results.select(*validate.RESULT_COLUMNS)
 
 
 def pass_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from trackmine.session import CHECKPOINT_KEY
+from trackmine.session import shared_dir
 
 
 def materialize(df: DataFrame, name: str = "stage", bucket_by: list[str] | None = None) -> DataFrame:
@@ -15,15 +15,11 @@ def materialize(df: DataFrame, name: str = "stage", bucket_by: list[str] | None
     The stored table cuts the lineage: a lost executor costs a re-read of stored rows, not a
     re-run of everything upstream, and the plan above it runs exactly once. With
     ``bucket_by`` the table is bucketed (and sorted) on those columns, so windows and
-    aggregates keyed on them read it without another exchange. Without a configured folder
-    the frame is returned unchanged and recomputed where it is used.
+    aggregates keyed on them read it without another exchange.
     """
     spark = df.sparkSession
-    folder = spark.conf.get(CHECKPOINT_KEY, None)
-    if not folder:
-        return df
     tag = uuid.uuid4().hex[:12]
-    path = f"{folder.rstrip('/')}/trackmine-{name}-{tag}"
+    path = f"{shared_dir(spark)}/trackmine-{name}-{tag}"
     if not bucket_by:
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)

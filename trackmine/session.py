@@ -30,11 +30,9 @@ def build_session(master: str | None = None, app_name: str = "trackmine", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir; raises when it is not set."""
+    """A folder every executor can reach: spark.checkpoint.dir, or one in the warehouse."""
     value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach")
-    return value.rstrip("/")
+    return value.rstrip("/") if value else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stages"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmine.schemas import EGO_TRAJECTORY, EVENT_SCHEMA, SURROUNDING
+from trackmine.plans.store import read_by_recording
+from trackmine.schemas import EGO_TRAJECTORY, EVENT_SCHEMA, SCENARIO_TYPES, SURROUNDING
+
+log = logging.getLogger(__name__)
 
 # Ids and frames that stored tables may hold as doubles.
 WHOLE_NUMBER_COLUMNS = [
@@ -22,9 +29,12 @@ DECODED_COLUMNS = [
 
 
 def decode_payload(text: F.Column, schema) -> F.Column:
-    """JSON list into typed arrays in stored element order; null or bad text gives []."""
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    return F.coalesce(parsed, F.array().cast(schema))
+    """JSON list into typed arrays in stored element order; null or bad text gives [].
+
+    The parser itself takes a bare object for a list and ignores what follows one.
+    """
+    a_list = F.json_array_length(text).isNotNull() & text.rlike(r"(?s)^\s*\[.*\]\s*$")
+    return F.coalesce(F.when(a_list, F.from_json(text, schema, {"mode": "PERMISSIVE"})), F.array().cast(schema))
 
 
 def decode_samples(stored: DataFrame) -> DataFrame:
@@ -44,16 +54,26 @@ def unique_samples(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(["sample_id"])
 
 
-def read_event_tables(spark: SparkSession, path: str) -> DataFrame:
+def read_event_tables(spark: SparkSession, path: str, runs: DataFrame | None = None) -> DataFrame:
     """Events stored per scenario type and recording, as one typed table.
 
-    Unreadable files are skipped, and types or recordings without events simply have no
-    files; ids are cast back to integers wherever a writer stored them as doubles.
+    A type whose table is missing or has an unreadable file is left out with a warning that
+    names it. Ids are cast back to integers wherever a writer stored them as doubles. ``runs``
+    limits every recording to one run, see :func:`trackmine.plans.store.read_by_recording`.
     """
-    df = spark.read.option("ignoreCorruptFiles", "true").option("basePath", path).parquet(path)
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in EVENT_SCHEMA.fields
-    ]
-    return df.select(*cols)
+    out = spark.createDataFrame([], EVENT_SCHEMA)
+    for kind in SCENARIO_TYPES:
+        table = f"{path}/scenario_type={kind}"
+        try:
+            df = read_by_recording(spark, table, runs)
+            df.count()  # reads every file's footer
+        except (AnalysisException, Py4JJavaError, PySparkException) as error:
+            log.warning("left out the unreadable event table %s: %s", table, str(error).splitlines()[0])
+            continue
+        df = df.withColumn("scenario_type", F.lit(kind))
+        present = set(df.columns)
+        out = out.unionByName(df.select(*[
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in EVENT_SCHEMA.fields
+        ]))
+    return out

@@ -4,14 +4,13 @@ Announcements are read with Structured Streaming's file source, so the checkpoin
 which announcement files were processed and a restart resumes with only new ones. Each
 micro-batch selects the announced recordings' rows with a semi-join (no id list goes
 through the driver) and runs :func:`trackmine.plans.batch.run_batch` on them. Every stage is
-written per recording with dynamic partition overwrite, so a replayed announcement rewrites
-its recording's files instead of adding rows.
+written per recording and run, so a replayed announcement replaces its recording's rows
+instead of adding to them. An announced recording without rows stores nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackmine.config import PipelineConfig
@@ -58,8 +57,7 @@ def process_arrivals(
     announced = reader.parquet(arrivals_path)
 
     def run(batch_df: DataFrame, epoch_id: int) -> None:
-        # one id per announced file: broadcast, so a large recording's rows are not shuffled
-        recs = F.broadcast(batch_df.select("recording_id").distinct())
+        recs = batch_df.select("recording_id").distinct()
         pts = points.join(recs, "recording_id", "left_semi") if points is not None else None
         lns = lines.join(recs, "recording_id", "left_semi") if lines is not None else None
         batch.run_batch(spark, pts, lns, out_dir, windower=windower, cfg=cfg)
