@@ -119,6 +119,14 @@ def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"signature": [last[0]], "key": [last[1]]})
 
 
+def _may_link(size, bits, sizes, others, percent: int) -> np.ndarray:
+    """False where sizes and sketches show that two sets cannot link."""
+    differ = np.bitwise_count(bits ^ others).sum(1, dtype=np.int64)
+    # 100 shared >= percent * union, with shared = (both - difference) / 2
+    ok = (100 + percent) * differ <= (100 - percent) * (size + sizes)
+    return ok & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes))
+
+
 def _near(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, classes: np.ndarray, percent: int, forest: bool) -> list[np.ndarray]:
     """Pairs of a group that may link and lie in different classes.
 
@@ -127,13 +135,10 @@ def _near(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, classes: np.ndar
     out = []
     classes = classes.copy()
     for i in range(len(ids) - 1):
-        rest = slice(i + 1, None)
-        differ = np.bitwise_count(bits[i] ^ bits[rest]).sum(1, dtype=np.int64)
-        both = sizes[i] + sizes[rest]
-        # 100 shared >= percent * union, with shared = (both - difference) / 2
-        ok = ((100 + percent) * differ <= (100 - percent) * both) & (classes[rest] != classes[i])
-        ok &= 100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])
-        found = np.flatnonzero(ok) + i + 1
+        apart = classes[i + 1 :] != classes[i]
+        if not apart.any():
+            break  # all that is left is one class
+        found = np.flatnonzero(apart & _may_link(sizes[i], bits[i], sizes[i + 1 :], bits[i + 1 :], percent)) + i + 1
         if forest and len(found):
             joined, first = np.unique(classes[found], return_index=True)
             found = found[first]
@@ -160,8 +165,14 @@ def _pairs(batches: Iterator[pd.DataFrame], percent: int, forest: bool) -> Itera
 def _pairs_of(rows: pd.DataFrame, starts: np.ndarray, percent: int, forest: bool) -> pd.DataFrame:
     ids, sizes, classes = (rows[c].to_numpy() for c in ("id", "n", "class"))
     bits = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-    out, done = [np.empty((0, 2), np.int64)], set()
-    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+    first, size = starts[:-1], np.diff(starts)
+    several = np.minimum.reduceat(classes, first) < np.maximum.reduceat(classes, first)
+    # most groups are two sets: these are compared all at once
+    a = first[several & (size == 2)]
+    a = a[_may_link(sizes[a], bits[a], sizes[a + 1], bits[a + 1], percent)]
+    out, done = [np.stack([ids[a], ids[a + 1]], 1)], set()
+    more = several & (size > 2)
+    for a, b in zip(first[more].tolist(), (first + size)[more].tolist()):
         members = ids[a:b].tobytes()  # near copies share many signatures with the same members
         if members not in done:
             done.add(members)
