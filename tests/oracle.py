@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["track_points", "trajectory_lines", "recordings", "road_sites", "arrivals", "stored_samples"]
+TABLES = ["track_points", "trajectory_lines", "recordings", "road_sites", "arrivals", "stored_samples",
+          "peak_points", "peak_recordings"]
 
 
 def duck(folder: str, sql: str) -> list[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import audit, detect, samples, scenes, validate
+from trackmine.operators import audit, detect, samples, scenes, traffic, validate
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.plans.store import read_by_recording, write_by_recording
@@ -136,6 +136,17 @@ def all_events(spark: SparkSession, folder: str) -> DataFrame:
     return events
 
 
+def lane_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mainline lane change of the peak-hour recordings with its lateral speed."""
+    return traffic.lane_changes(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")))
+
+
+def following_headway_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-headway histogram of car following per site in the peak-hour recordings."""
+    clean = materialize(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")), "clean", TRACK_KEY)
+    return traffic.headway_distribution(detect.car_following(clean), read_table(spark, folder, "peak_recordings"))
+
+
 # --------------------------------------------------------------------------- sampling
 
 
