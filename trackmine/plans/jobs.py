@@ -141,6 +141,11 @@ def lane_change_events(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.lane_changes(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")))
 
 
+def traffic_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Flow, density and mean speed per recording, mainline lane and minute."""
+    return traffic.traffic_state(clean_ops.clean_tracks(track_points(spark, folder)))
+
+
 def following_headway_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Time-headway histogram of car following per site in the peak-hour recordings."""
     clean = materialize(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")), "clean", TRACK_KEY)
