@@ -27,7 +27,7 @@ from trackmine.functions.numeric import round_half_even
 from trackmine.operators.clean import CLEAN_TRACKS_SQL
 from trackmine.operators.detect import ALL_EVENTS_SQL
 from trackmine.plans.stage import materialize
-from trackmine.schemas import EVENT_KEY, SAMPLE_COLUMNS, SAMPLE_EVENT_NAMES
+from trackmine.schemas import SAMPLE_COLUMNS, SAMPLE_EVENT_NAMES
 
 TRACK = ["recording_id", "Vehicle_ID"]
 EV = ["recording_id", "event_rank"]
@@ -312,16 +312,10 @@ def samples_fixed(clean: DataFrame, events: DataFrame, cfg: SampleConfig = Sampl
     return _assemble(events, ego, _surrounding(kept))
 
 
-def public_key(df: DataFrame, events: DataFrame) -> DataFrame:
-    """Replace the internal (recording_id, event_rank) key with the public event key."""
-    keys = event_key_columns(events).select(*EV, *[c for c in EVENT_KEY if c != "recording_id"])
-    return df.join(keys, EV)
-
-
 __all__ = [
     "track_index", "gap_aware_marks", "ego_points_gap_aware", "neighbours_gap_aware",
     "samples_gap_aware", "fixed_bounds", "fixed_windows", "neighbours_fixed", "samples_fixed",
-    "public_key", "SAMPLE_EVENT_NAMES",
+    "SAMPLE_EVENT_NAMES",
 ]
 
 

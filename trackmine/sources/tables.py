@@ -18,8 +18,3 @@ def track_points(spark: SparkSession, folder: str) -> DataFrame:
 def trajectory_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text recording files, one row per physical line."""
     return read_table(spark, folder, "trajectory_lines")
-
-
-def stored_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Scenario samples stored by an earlier run, with JSON payloads."""
-    return read_table(spark, folder, "stored_samples")
