@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import audit, detect, samples, scenes, traffic, validate
+from trackmine.operators import audit, calibrate, detect, overlaps, replay, samples, scenes, traffic, validate
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.plans.store import read_by_recording, write_by_recording
@@ -38,6 +38,11 @@ def clean_points(spark: SparkSession, folder: str, cfg: CleanConfig = CleanConfi
     return materialize(clean_ops.clean_tracks(track_points(spark, folder), cfg), "clean", TRACK_KEY)
 
 
+def peak_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean tracks of the peak-hour recordings, materialised once."""
+    return materialize(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")), "clean", TRACK_KEY)
+
+
 def events_of(clean: DataFrame, cfg: DetectConfig = DetectConfig()) -> DataFrame:
     return materialize(detect.all_events(clean, cfg), "events")
 
@@ -148,8 +153,34 @@ def traffic_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def following_headway_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Time-headway histogram of car following per site in the peak-hour recordings."""
-    clean = materialize(clean_ops.clean_tracks(read_table(spark, folder, "peak_points")), "clean", TRACK_KEY)
-    return traffic.headway_distribution(detect.car_following(clean), read_table(spark, folder, "peak_recordings"))
+    return traffic.headway_distribution(detect.car_following(peak_clean(spark, folder)), read_table(spark, folder, "peak_recordings"))
+
+
+def conflict_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-collisions with the vehicle ahead in the peak-hour recordings."""
+    return traffic.conflict_events(peak_clean(spark, folder))
+
+
+def compound_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping events of different types that share a vehicle, in the peak-hour recordings."""
+    return overlaps.compound_scenarios(events_of(peak_clean(spark, folder)))
+
+
+def sample_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that stored samples cover or miss, and stored samples that match no event."""
+    return overlaps.reconcile_samples(events_of(clean_points(spark, folder)), read_table(spark, folder, "stored_samples"))
+
+
+def gap_filled_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean tracks with short dropouts filled, split into segments at long ones."""
+    return replay.gap_filled_tracks(clean_ops.clean_tracks(track_points(spark, folder)))
+
+
+def follower_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver model parameters per site, fitted to car following in the peak-hour recordings."""
+    clean = peak_clean(spark, folder)
+    return calibrate.fit_driver_model(
+        calibrate.following_points(clean, detect.car_following(clean), read_table(spark, folder, "peak_recordings")))
 
 
 # --------------------------------------------------------------------------- sampling
