@@ -11,8 +11,8 @@ Both pick neighbours by the distance between centroids, not frame by frame.
 
 Plan notes. Inside this module an event is keyed by (recording_id, event_rank), two non-null
 longs, which keeps join keys narrow. The gap-aware windower joins the events to their ego
-tracks on the key the clean table is bucketed on, then numbers each event's track rows under
-one window per (track, event): the clean table is never reshuffled for it. The
+tracks on the key the clean table is bucketed on, and the join emits only the rows of each
+event's window: the clean table is never reshuffled or multiplied for it. The
 neighbour search is an equi-join on (recording_id, frame): its output is bounded by 50 x
 vehicles on the road per event, and one aggregate gives counts, centroids and point lists.
 """
@@ -57,55 +57,43 @@ def track_index(clean: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- gap-aware
 
 
-def _event_tracks(clean: DataFrame, events: DataFrame) -> DataFrame:
-    """Every clean row of each event's ego track, with the event's rank and midpoint.
+def _window_rows(clean: DataFrame, events: DataFrame, cfg: SampleConfig) -> DataFrame:
+    """Each event's window rows, at most ``window_rows``, with ``position`` (0-based in the
+    track), ``track_rows`` and ``first_row``, the position where the window starts.
 
-    The join key is the track key the clean table is bucketed on, so only the small event
-    table moves; the clean rows stay where they are.
+    The window starts ``half_window`` rows before the first row at or after the midpoint
+    and is shifted to stay inside the track. A row can tell from the frames a fixed number of
+    rows before and after it whether a midpoint's window holds it, so each track is numbered
+    once and the join with its events emits window rows only. The join key is the track key
+    the clean table is bucketed on: only the small event table moves.
     """
+    track = Window.partitionBy(*TRACK).orderBy("Frame_ID")
+    rows = clean.select(
+        "recording_id", "Vehicle_ID", "Frame_ID", "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
+        (F.row_number().over(track) - 1).cast("long").alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy(*TRACK)).alias("track_rows"),
+        F.lag("Frame_ID", cfg.window_rows - cfg.half_window).over(track).alias("_before"),
+        F.lead("Frame_ID", cfg.half_window).over(track).alias("_after"),
+    ).alias("r")
     ev = events.select(
         "recording_id", F.col("ego_id").alias("Vehicle_ID"), "event_rank", _mid(events).alias("_mid")
-    )
-    rows = clean.select(
-        "recording_id", "Vehicle_ID", "Frame_ID", "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID"
-    )
-    return rows.join(ev, TRACK)
-
-
-def _gap_aware_rows(clean: DataFrame, events: DataFrame, cfg: SampleConfig) -> DataFrame:
-    """Each event's track rows with ``position`` (0-based, by frame), ``track_rows`` and
-    ``first_row``, the position where the event's 50-row window starts.
-
-    The window starts ``half_window`` rows before the first row at or after the midpoint
-    and is shifted to stay inside the track. The windows are keyed by track and event, a
-    refinement of the join's partitioning, so they add a sort but no exchange.
-    """
+    ).alias("e")
+    not_past = (F.col("position") < cfg.window_rows) | (F.col("_before") < F.col("_mid"))
+    started = (F.col("position") >= F.col("track_rows") - cfg.window_rows) | (F.col("_after") >= F.col("_mid"))
+    same_track = (F.col("r.recording_id") == F.col("e.recording_id")) & (F.col("r.Vehicle_ID") == F.col("e.Vehicle_ID"))
+    inside = rows.join(ev, same_track & not_past & started).select("r.*", "event_rank")
     per_event = Window.partitionBy(*TRACK, "event_rank")
-    j = _event_tracks(clean, events).withColumns(
-        {
-            "position": (F.row_number().over(per_event.orderBy("Frame_ID")) - 1).cast("long"),
-            "track_rows": F.count(F.lit(1)).over(per_event),
-            "_below": F.count_if(F.col("Frame_ID") < F.col("_mid")).over(per_event),
-        }
-    )
-    first = F.greatest(
-        F.lit(0), F.least(F.col("_below") - cfg.half_window, F.col("track_rows") - cfg.window_rows)
-    )
-    return j.withColumn("first_row", first.cast("long"))
+    return inside.withColumn("first_row", F.min("position").over(per_event))
 
 
 def gap_aware_points(clean: DataFrame, events: DataFrame, cfg: SampleConfig):
     """(marks, points): one mark per event with first_row and track_rows, and the 50 ego
     rows of each event whose track has at least 50 rows."""
-    rows = _gap_aware_rows(clean, events, cfg)
-    n_rows = cfg.window_rows
-    marks = rows.filter(F.col("position") == 0).select(
+    rows = _window_rows(clean, events, cfg)
+    marks = rows.filter(F.col("position") == F.col("first_row")).select(
         "recording_id", "event_rank", "Vehicle_ID", "track_rows", "first_row"
     )
-    in_window = (F.col("track_rows") >= n_rows) & F.col("position").between(
-        F.col("first_row"), F.col("first_row") + (n_rows - 1)
-    )
-    pts = rows.filter(in_window).select(
+    pts = rows.filter(F.col("track_rows") >= cfg.window_rows).select(
         "recording_id", "event_rank", F.col("Vehicle_ID").alias("ego_id"),
         (F.col("position") - F.col("first_row")).alias("pos"),
         F.col("Frame_ID").alias("frame"), "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
