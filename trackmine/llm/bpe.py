@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 _WS = r"\t-\r \x85\xa0  -     　"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+"
 NONE = np.int64(1) << 62
-CACHE_CHARS = 40_000_000
+CACHE_CHARS = 8_000_000
 
 
 class Ranks:
@@ -129,7 +129,7 @@ class Encoder:
             else:
                 by_width.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
         for width, found in by_width.items():
-            step = max(1, 500_000 // width)
+            step = max(1, 200_000 // width)
             for i in range(0, len(found), step):
                 part = found[i : i + step]
                 self.known.update(zip((p for p, _ in part), merge_pieces([r for _, r in part], width, self.ranks)))
@@ -147,7 +147,7 @@ def shared_encoder(content: bytes) -> Encoder:
     return Encoder(content)
 
 
-def _groups(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def _groups(texts: list[str], chars: int = 500_000) -> Iterator[list[str]]:
     """Neighbouring texts of about so many characters together, or one longer text."""
     group, size = [], 0
     for text in texts:
