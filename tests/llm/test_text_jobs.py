@@ -134,6 +134,22 @@ def test_credentials_are_found_and_redacted(spark):
     assert len(clean) == 62 and clean[1] == 'see token = "[SECRET]" here' and clean[0] == rows[0][1] and clean[90] is None
 
 
+def test_credentials_right_after_their_name(spark):
+    # made-up keys and sums, none of them real
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    forms = ["aws_secret_access_key={}", "export GITHUB_TOKEN={}", "api_key={}", "GET /v1?token={}&page=2", "s3_2024_api_key='{}'",
+             'private_key="{}=="', '{{"access_key_2024_token": "{}"}}', "COMMIT_SHA={}", "see build {} of today", "etag={}"]
+    rows = [(i, forms[i % 10].format(key(i))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in credentials.candidates(docs).collect()}
+    assert {i: r["value"] for i, r in found.items()} == {i: key(i) + "==" * (i % 10 == 5) for i in range(100)}
+    assert all(r["before"] + r["value"] == rows[i][1][: r["start"] + len(r["value"])][-len(r["before"] + r["value"]) :] for i, r in found.items())
+    assert found[0]["before"] == "aws_secret_access_key=" and found[4]["before"] == "s3_2024_api_key='"
+    assert {r["doc_id"] for r in credentials.scan_secrets(docs).collect() if r["secret"]} == {i for i in range(100) if i % 10 < 7}
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact_secrets(docs).collect()}
+    assert clean[0] == "aws_secret_access_key=[SECRET]" and clean[3] == "GET /v1?token=[SECRET]&page=2" and clean[7] == rows[7][1]
+
+
 def test_toxicity_on_unseen_rows(spark):
     # made-up insults in made-up sentences
     rng = random.Random(9)

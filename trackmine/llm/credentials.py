@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from trackmine.plans.stage import materialize
 
-#: A candidate: 16 or more characters of keys and hashes, with a digit among the first 16 or so.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,15}[0-9])[A-Za-z0-9_+/=-]{16,}"
-AROUND = 40
 #: Words that name a credential, and words that name an identifier, a sum or a card.
-SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+SECRET_WORDS = r"(?i)(token|secret|secret.?key|passw(or)?d|passwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 OTHER_WORDS = r"(?i)(commit|sha(1|256)?|md5|checksum|digest|uuid|guid|etag|card|iban|phone|order|invoice|build)"
+#: What follows a name in code, settings and URL queries.
+SIGN = r"[\"'`\])]{0,2}[ \t]{0,8}[=:]"
+#: A candidate: 16 or more characters of keys and hashes, with a digit among the first 16 or so. ``=``
+#: only pads the end, so a value starts right after it; a credential's name before a sign is none.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,15}[0-9])[A-Za-z0-9_+/-]{16,}+"
+    rf"(?!(?<={SECRET_WORDS}){SIGN})(?:={{1,2}}+(?![\"'`]?[\w$]))?+"
+)
+AROUND = 40
 COMMON_PARTS = ["the", "and", "ing", "ion", "ent", "key", "test", "user", "data", "http", "com", "www", "tion", "able", "info"]
 FEATURES = [
     "length", "digits", "letters", "upper", "kinds", "changes", "distinct", "dictionary", "path", "url",
@@ -27,8 +33,9 @@ FEATURES = [
 def candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate string: doc_id, start (code points, from 0), value, before, after.
 
-    ``before`` and ``after`` are the characters around it. Texts are searched whole; null and
-    empty texts have no candidates.
+    ``before`` and ``after`` are the characters around it, up to the next candidate on either
+    side; one that a sign follows is the string's name and belongs to ``before``. Texts are
+    searched whole; null and empty texts have no candidates.
     """
     # what lies between the matches gives both the neighbours and the positions
     found = docs.select(
@@ -39,8 +46,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     def place(acc, i):
         start = acc["at"] + F.length(F.get("parts", i))
         value = F.get("values", i)
+        name = F.when(F.get("parts", i).rlike("^" + SIGN), F.get("values", i - 1))
+        before = F.concat(F.coalesce(name, F.lit("")), F.get("parts", i))
         row = F.struct(
-            start.alias("start"), value.alias("value"), F.right(F.get("parts", i), F.lit(AROUND)).alias("before"),
+            start.alias("start"), value.alias("value"), F.right(before, F.lit(AROUND)).alias("before"),
             F.left(F.get("parts", i + 1), F.lit(AROUND)).alias("after"),
         )
         return F.struct((start + F.length(value)).alias("at"), F.concat(acc["rows"], F.array(row)).alias("rows"))
@@ -79,10 +88,12 @@ def surely_labelled(found: DataFrame) -> DataFrame:
     """Findings whose surroundings settle them: (value, before, after, label).
 
     A credential's name with ``=`` or ``:`` right before the string makes it a leak; digits
-    only, or no such name, sign or quote near it, make it a false alarm. The rest has no label.
+    only, or no such name near it and either no sign or the name of a sum or identifier, make
+    it a false alarm. The rest has no label.
     """
     named = F.col("before").rlike(SECRET_WORDS + r"\W{0,8}[=:]\W{0,8}$")
-    plain = F.col("value").rlike("^[0-9]+$") | ~(F.col("before").rlike(SECRET_WORDS) | F.col("before").rlike(r"[=:]\W{0,8}$"))
+    other = F.col("before").rlike(OTHER_WORDS + r"\W{0,8}[=:]\W{0,8}$") | ~F.col("before").rlike(r"[=:]\W{0,8}$")
+    plain = F.col("value").rlike("^[0-9]+$") | (other & ~F.col("before").rlike(SECRET_WORDS))
     label = F.when(named, 1.0).when(plain, 0.0)
     return found.select("value", "before", "after", label.alias("label")).where("label is not null")
 
