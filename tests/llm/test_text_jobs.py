@@ -150,6 +150,24 @@ def test_credentials_right_after_their_name(spark):
     assert clean[0] == "aws_secret_access_key=[SECRET]" and clean[3] == "GET /v1?token=[SECRET]&page=2" and clean[7] == rows[7][1]
 
 
+def test_late_digits_and_short_passwords(spark):
+    # made-up keys and passwords, none of them real
+    key = lambda i: "qWeRtZuIoPaSdFgHjKlY" + hashlib.sha1(str(i).encode()).hexdigest()[:12] + "7"
+    forms = ['token = "{}"', "API_KEY={}", "built from commit {} today"]
+    rows = [(i, forms[i % 3].format(key(i))) for i in range(60)]
+    short = {100: ("password: {}, then go on", "hunter2"), 101: ("DB_PASSWORD='{}' # the horse", "the horse"), 102: ("/in?passwd={}&x=1", "a1!b$"),
+             103: ('{{"password": "{}"}} or 0pen', "0pen"), 104: ("no password here", None), 105: ("-----BEGIN KEY-----\n{}\n", "MIIEvQIBADANBgkqhkiGwBAQ")}
+    rows += [(i, form.format(value)) for i, (form, value) in short.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in credentials.scan_secrets(docs).collect()}
+    assert {i: r["value"] for i, r in found.items()} == {i: key(i) for i in range(60)} | {i: v for i, (_, v) in short.items() if v}
+    assert all(rows[k][1][found[i]["start"] :].startswith(found[i]["value"]) for k, (i, _) in enumerate(rows) if i in found)
+    assert {i for i, r in found.items() if r["secret"]} == {i for i in range(60) if i % 3 < 2} | {100, 101, 102, 103}
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact_secrets(docs, mask="$1").collect()}
+    assert clean[100] == "password: $1, then go on" and clean[101] == "DB_PASSWORD='$1' # the horse"
+    assert clean[102] == "/in?passwd=$1&x=1" and clean[103] == '{"password": "$1"} or 0pen'
+
+
 def test_toxicity_on_unseen_rows(spark):
     # made-up insults in made-up sentences
     rng = random.Random(9)

@@ -16,12 +16,17 @@ SECRET_WORDS = r"(?i)(token|secret|secret.?key|passw(or)?d|passwd|api.?key|acces
 OTHER_WORDS = r"(?i)(commit|sha(1|256)?|md5|checksum|digest|uuid|guid|etag|card|iban|phone|order|invoice|build)"
 #: What follows a name in code, settings and URL queries.
 SIGN = r"[\"'`\])]{0,2}[ \t]{0,8}[=:]"
-#: A candidate: 16 or more characters of keys and hashes, with a digit among the first 16 or so. ``=``
-#: only pads the end, so a value starts right after it; a credential's name before a sign is none.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,15}[0-9])[A-Za-z0-9_+/-]{16,}+"
-    rf"(?!(?<={SECRET_WORDS}){SIGN})(?:={{1,2}}+(?![\"'`]?[\w$]))?+"
+#: 16 or more characters of keys and hashes. ``=`` only pads the end, so a value starts right after
+#: it; a credential's name before a sign is none.
+LONG = rf"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{{16,}}+(?!(?<={SECRET_WORDS}){SIGN})(?:={{1,2}}+(?![\"'`]?[\w$]))?+"
+#: The place right after a credential's name and a sign, within quotes or not.
+NAMED = rf"(?<=[=:>\s\"'`])(?<=[=:]>?[ \t]{{0,8}}[\"'`]?)(?<={SECRET_WORDS}{SIGN}{{1,2}}>?[ \t]{{0,8}}[\"'`]?)"
+#: What stands there, of any length: all up to the closing quote, else up to a blank or separator.
+VALUE = (
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)"
+    r"|[^\s\"'`\\,;&<>=:][^\s\"'`\\,;&<>]*(?<![.:)\]}]))"
 )
+CANDIDATE = f"{NAMED}{VALUE}|{LONG}"
 AROUND = 40
 COMMON_PARTS = ["the", "and", "ing", "ion", "ent", "key", "test", "user", "data", "http", "com", "www", "tion", "able", "info"]
 FEATURES = [
@@ -87,11 +92,12 @@ def features(found: DataFrame) -> DataFrame:
 def surely_labelled(found: DataFrame) -> DataFrame:
     """Findings whose surroundings settle them: (value, before, after, label).
 
-    A credential's name with ``=`` or ``:`` right before the string makes it a leak; digits
-    only, or no such name near it and either no sign or the name of a sum or identifier, make
+    A credential's name with ``=`` or ``:`` right before the string makes it a leak if it has a
+    digit or stands in quotes, as a bare word there may be prose or code; digits only, or no such name near it and either no sign or the name of a sum or identifier, make
     it a false alarm. The rest has no label.
     """
     named = F.col("before").rlike(SECRET_WORDS + r"\W{0,8}[=:]\W{0,8}$")
+    named &= F.col("value").rlike("[0-9]") | F.col("before").rlike("[\"'`]$")
     other = F.col("before").rlike(OTHER_WORDS + r"\W{0,8}[=:]\W{0,8}$") | ~F.col("before").rlike(r"[=:]\W{0,8}$")
     plain = F.col("value").rlike("^[0-9]+$") | (other & ~F.col("before").rlike(SECRET_WORDS))
     label = F.when(named, 1.0).when(plain, 0.0)
@@ -143,7 +149,11 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, mask: str
     leaks = scan_secrets(docs, labelled).where("secret").groupBy(F.col("doc_id").alias("_id"))
     leaks = leaks.agg(F.sort_array(F.collect_set("value"), asc=False).alias("_leaks"))
     out = docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    clean = F.aggregate("_leaks", F.col("text"), lambda text, leak: F.replace(text, leak, F.lit(mask)))
+    # a short one may be a common word, which is a credential only after its name
+    there = lambda leak: F.concat(F.lit(NAMED + r"\Q"), F.replace(leak, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+    literal = F.lit(mask.replace("\\", r"\\").replace("$", r"\$"))
+    clean = F.aggregate("_leaks", F.col("text"), lambda text, leak: F.when(
+        F.length(leak) < 16, F.regexp_replace(text, there(leak), literal)).otherwise(F.replace(text, leak, F.lit(mask))))
     out = out.withColumn("text", F.when(F.col("_leaks").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_leaks").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
