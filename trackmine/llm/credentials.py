@@ -146,9 +146,12 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, mask: str
 
     All columns and repeated rows stay as they are; n_chars, if there, follows the new text.
     """
-    leaks = scan_secrets(docs, labelled).where("secret").groupBy(F.col("doc_id").alias("_id"))
+    # by content, as texts without a doc_id or with the same one have leaks of their own
+    named = docs.withColumn("_text_id", F.xxhash64("doc_id", "text"))
+    found = scan_secrets(named.select(F.col("_text_id").alias("doc_id"), "text"), labelled)
+    leaks = found.where("secret").groupBy(F.col("doc_id").alias("_id"))
     leaks = leaks.agg(F.sort_array(F.collect_set("value"), asc=False).alias("_leaks"))
-    out = docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    out = named.join(leaks, F.col("_text_id") == F.col("_id"), "left")
     # a short one may be a common word, which is a credential only after its name
     there = lambda leak: F.concat(F.lit(NAMED + r"\Q"), F.replace(leak, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
     literal = F.lit(mask.replace("\\", r"\\").replace("$", r"\$"))

@@ -63,6 +63,23 @@ def _cuts(rows: DataFrame, per: DataFrame) -> DataFrame:
     return found.select("source", F.when(nearer, F.col("low") + 1).otherwise(F.col("low")).alias("cut"))
 
 
+def _sized() -> tuple[F.Column, F.Column]:
+    """Words of a document, and the hash that its source's threshold is held against."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return size, F.xxhash64(F.lit(7), "doc_id", "text").bitwiseAND((1 << (BITS * LEVELS)) - 1)
+
+
+def _thresholds(rows: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
+    """Per source how often all documents are taken, and the hash under which once more."""
+    per = source_targets(rows, weights, share, most)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(1))
+    per = per.withColumn("whole", whole.cast("long"))
+    per = materialize(per.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
+    cuts = _cuts(rows.select("source", "size", "h"), per.where("rest > 0.5"))
+    per = per.join(cuts.withColumnRenamed("source", "_c"), F.col("source").eqNullSafe(F.col("_c")), "left")
+    return per.select(F.col("source").alias("_s"), "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"))
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often a mix takes each document: all columns of ``docs`` but the text, and more.
 
@@ -74,21 +91,28 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     size 0 and a null source is a source of its own. An empty table gives an empty mix.
     """
     own = [c for c in docs.columns if c not in ("text", "size", "source_size", "target", "copies")]
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    h = F.xxhash64(F.lit(7), "doc_id", "text").bitwiseAND((1 << (BITS * LEVELS)) - 1)
+    size, h = _sized()
     rows = materialize(docs.select(*own, size.alias("size"), h.alias("h")), "sizes")
-    per = source_targets(rows, weights, share, most)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(F.lit(1))
-    per = per.withColumn("whole", whole.cast("long"))
-    per = materialize(per.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
-    cuts = _cuts(rows.select("source", "size", "h"), per.where("rest > 0.5"))
-    per = per.join(cuts.withColumnRenamed("source", "_c"), F.col("source").eqNullSafe(F.col("_c")), "left")
-    per = per.select(F.col("source").alias("_s"), "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"))
+    per = _thresholds(rows, weights, share, most)
     out = rows.join(per, F.col("source").eqNullSafe(F.col("_s")))
     copies = F.col("whole") + (F.col("h") < F.col("cut")).cast("long")
     return out.select(*own, "size", "source_size", "target", copies.alias("copies"))
 
 
+def repeat_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """The documents themselves, each row as often as ``mix_sources`` takes it.
+
+    Every row is judged on its own, so null and repeated doc_ids neither vanish nor multiply.
+    """
+    size, h = _sized()
+    rows = materialize(docs.select("source", size.alias("size"), h.alias("h")), "sizes")
+    # stored, so that its small size is known and the texts stay where they are
+    per = materialize(_thresholds(rows, weights, share, most).select("_s", F.col("whole").alias("_whole"), F.col("cut").alias("_cut")), "thresholds")
+    out = docs.withColumn("_h", h).join(per, F.col("source").eqNullSafe(F.col("_s")))
+    out = out.withColumn("_copies", F.col("_whole") + (F.col("_h") < F.col("_cut")).cast("long")).where("_copies > 0")
+    return out.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")).drop("_copy")
+
+
 def source_mix(spark, folder: str) -> DataFrame:
     """Words that a 3:1:2 mix at 150% of the corpus takes from every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
