@@ -60,6 +60,35 @@ def test_classes_match_all_pairs(docs, words, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_links_of_repeated_ids(spark):
+    """A doc_id with two texts links through each of them."""
+    rng = random.Random(12)
+    one, two = (rng.sample(WORDS, 60) for _ in range(2))
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (7, " ".join(one[:-1])), (3, " ".join([*two, "end"]))]
+    got = jaccard.document_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(3, 59, 3), (5, 58, 3), (5, 58, 5), (7, 57, 5)]
+
+
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    """Copies of one text and unlike texts share signatures; parts of 8 sets still find all links."""
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    rng = random.Random(13)
+    base = rng.sample(WORDS, 200)
+    texts = []
+    for k in range(90):
+        words = base[:]
+        for _ in range(1 + k % 9):
+            words[rng.randrange(200)] = rng.choice(WORDS)
+        texts.append(words)
+    sets = [{tuple(w[i : i + 3]) for i in range(198)} for w in texts]
+    root = list(range(90))
+    for _ in root:
+        root = [min(root[b] for b in range(90) if 100 * len(x & sets[b]) >= 90 * len(x | sets[b])) for x in sets]
+    assert len(set(root)) > 3 and max(map(root.count, root)) > 20
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert [r.component_id for r in jaccard.document_classes(docs).orderBy("doc_id").collect()] == root
+
+
 def test_repeats_match_all_windows(docs):
     first, want = {}, {}
     for i, text, *_ in corpus():

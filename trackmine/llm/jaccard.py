@@ -8,7 +8,8 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmine.llm.components import connected_components
@@ -18,6 +19,8 @@ from trackmine.plans.stage import materialize
 SKETCH_BITS = 1024
 #: Members of one signature that one task compares; larger groups are split into blocks.
 BLOCK = 4096
+#: Texts whose shingles one step of a task holds.
+SLICE = 256
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -69,54 +72,35 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
 
 
-def _profiles(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that no task holds the sets of a whole batch."""
     for batch in batches:
-        sets = [shingle_set(t, words) for t in batch["text"]]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "n": [len(s) for s in sets],
-            "key": pd.array([set_key(s) if len(s) else None for s in sets], "Int64"),
-            "sketch": [sketch(s) if len(s) else None for s in sets],
-        })
+        for k in range(0, len(batch), SLICE):
+            yield batch.slice(k, SLICE)
 
 
-def _signed(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
+def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for rows in _slices(batches):
+        found = []
+        for text in rows["text"].to_pylist():
+            shingles = shingle_set(text, words)
+            found.append((len(shingles), set_key(shingles), sketch(shingles)) if len(shingles) else (0, None, None))
+        n, keys, sketches = zip(*found)
+        yield pa.RecordBatch.from_arrays(
+            [rows["doc_id"], pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())], ["doc_id", "n", "key", "sketch"])
+
+
+def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
-    for batch in batches:
-        keys, found, rows = [], [], 0
-        for text in batch["text"]:
+    for rows in _slices(batches):
+        keys, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for text in rows["text"].to_pylist():
             shingles = shingle_set(text, words)
-            if not len(shingles) or (key := set_key(shingles)) in seen:
-                continue
-            seen.add(key)
-            found.append(signatures(shingles, percent))
-            keys.append(np.full(len(found[-1]), key))
-            rows += len(keys[-1])
-            if rows > 500_000:
-                yield pd.DataFrame({"signature": np.concatenate(found), "key": np.concatenate(keys)})
-                keys, found, rows = [], [], 0
-        if keys:
-            yield pd.DataFrame({"signature": np.concatenate(found), "key": np.concatenate(keys)})
-
-
-def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows sorted by (signature, key), those whose signature two keys have; only one row waits."""
-    last = None  # signature, key, whether the row before it had the same signature
-    for batch in batches:
-        s, k = batch["signature"].to_numpy(), batch["key"].to_numpy()
-        had = False
-        if last is not None:
-            s, k, had = np.r_[last[0], s], np.r_[last[1], k], last[2]
-        new = np.r_[True, (s[1:] != s[:-1]) | (k[1:] != k[:-1])]
-        s, k = s[new], k[new]
-        if not len(s):
-            continue
-        same = s[1:] == s[:-1]
-        before = np.r_[had, same]
-        met = before[:-1] | same
-        last = (s[-1], k[-1], bool(before[-1]))
-        yield pd.DataFrame({"signature": s[:-1][met], "key": k[:-1][met]})
-    if last is not None and last[2]:
-        yield pd.DataFrame({"signature": [last[0]], "key": [last[1]]})
+            if len(shingles) and (key := set_key(shingles)) not in seen:
+                seen.add(key)
+                found.append(signatures(shingles, percent))
+                keys.append(np.full(len(found[-1]), key))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(keys))], ["signature", "key"])
 
 
 def _may_link(size, bits, sizes, others, percent: int) -> np.ndarray:
@@ -153,7 +137,7 @@ def _pairs(batches: Iterator[pd.DataFrame], percent: int, forest: bool) -> Itera
     held = None
     for batch in batches:
         held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        group = held[["signature", "block", "other"]].to_numpy()
+        group = held[["signature", "part", "other"]].to_numpy()
         starts = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(1)])
         if len(starts) > 1:
             yield _pairs_of(held.iloc[: starts[-1]], starts, percent, forest)
@@ -181,37 +165,98 @@ def _pairs_of(rows: pd.DataFrame, starts: np.ndarray, percent: int, forest: bool
     return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _candidates(met: DataFrame, classes: DataFrame | None, percent: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a signature and may link.
+def _shared(signed: DataFrame) -> DataFrame:
+    """The distinct rows (signature, key) whose signature at least two keys have."""
+    alike = Window.partitionBy("signature")
+    met = signed.withColumns({"least": F.min("key").over(alike), "most": F.max("key").over(alike)})
+    return met.where("least <> most").select("signature", "key").distinct()
 
-    Without ``classes`` a few pairs per group, enough to connect it; with them every such pair
-    whose documents are in different classes.
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Deal the sets of every signature into pairs of parts, inside which they are compared.
+
+    ``loose`` sets meet all sets of their signature, the others only the loose ones. Both kinds are
+    dealt by hash into ``loose_parts`` and ``tied_parts``, so a pair of parts stays small, and with
+    few loose sets a set that isn't loose gives one row however many share the signature.
     """
-    rows = met.withColumn("class", F.col("id"))
-    if classes is not None:
-        rows = met.join(classes, "id", "left").withColumn("class", F.coalesce("component_id", "id")).drop("component_id")
-    work = partial(_pairs, percent=percent, forest=classes is None)
-    rows = rows.select("signature", "block", "other", "id", "n", "sketch", "class")
-    rows = rows.repartition("signature", "block", "other").sortWithinPartitions("signature", "block", "other", "id")
-    return rows.mapInPandas(work, "a long, b long").distinct()
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("loose"), F.col("loose_parts")).otherwise(F.col("tied_parts"))).cast("int")
+    loose = F.sequence(F.lit(0), F.col("loose_parts") - 1)
+    tied = F.when(F.col("tied_parts") > 0, F.sequence(F.col("loose_parts"), F.col("loose_parts") + F.col("tied_parts") - 1)).otherwise(F.array().cast("array<int>"))
+    pair = lambda a, b: F.struct(a.alias("part"), b.alias("other"))
+    with_all = F.concat(F.transform(loose, lambda x: pair(F.least(x, F.col("own")), F.greatest(x, F.col("own")))), F.transform(tied, lambda x: pair(F.col("own"), x)))
+    with_loose = F.transform(loose, lambda x: pair(x, F.col("loose_parts") + F.col("own")))
+    rows = rows.withColumn("own", own).withColumn("meet", F.explode(F.when(F.col("loose"), with_all).otherwise(with_loose)))
+    return rows.select("signature", "meet.part", "meet.other", "id", "n", "sketch", "class")
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets really are as similar as asked."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _parts(count: str) -> F.Column:
+    return F.ceil(F.col(count) / BLOCK).cast("int")
 
-    @F.pandas_udf("binary")
-    def sets(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words).tobytes() for t in texts], dtype=object)
+
+def _first_candidates(met: DataFrame, percent: int) -> DataFrame:
+    """A few pairs (a, b) for each signature, enough to connect its sets if they are all alike.
+
+    The sets of a large signature are compared within parts, and with two sets that all parts share.
+    """
+    large = met.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"), F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("sets") > BLOCK)
+    rows = met.join(large, "signature", "left").withColumns({
+        "class": F.col("id"), "loose": F.col("sets").isNull() | F.col("id").isin(F.col("first"), F.col("last")),
+        "loose_parts": F.lit(1), "tied_parts": F.coalesce(_parts("sets"), F.lit(0)),
+    })
+    return _compared(_dealt(rows), percent, True)
+
+
+def _other_candidates(met: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a signature, may link and are in different classes.
+
+    Signatures whose sets are all in one class are done. In a large signature the sets of its
+    greatest class meet only the sets outside that class.
+    """
+    rows = met.join(classes, "id", "left").withColumn("class", F.coalesce("component_id", "id"))
+    members = classes.groupBy("component_id").agg(F.count(F.lit(1)).alias("members"))
+    rows = rows.join(members, "component_id", "left").drop("component_id")
+    groups = rows.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("sets"), F.min("class").alias("least"), F.max("class").alias("most"),
+        F.max_by("class", F.coalesce("members", F.lit(1))).alias("main"),
+    ).where("least <> most").select("signature", "sets", "main")
+    rows = materialize(rows.join(groups, "signature"), "apart")
+    large = rows.where((F.col("sets") > BLOCK) & (F.col("class") != F.col("main"))).groupBy("signature").agg(F.count(F.lit(1)).alias("outside"))
+    rows = rows.join(large, "signature", "left").withColumns({
+        "loose": F.col("outside").isNull() | (F.col("class") != F.col("main")),
+        "loose_parts": F.coalesce(_parts("outside"), F.lit(1)), "tied_parts": F.when(F.col("outside").isNotNull(), _parts("sets")).otherwise(0),
+    })
+    return _compared(_dealt(rows), percent, False)
+
+
+def _compared(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
+    rows = rows.repartition("signature", "part", "other").sortWithinPartitions("signature", "part", "other", "id")
+    return rows.mapInPandas(partial(_pairs, percent=percent, forest=forest), "a long, b long").distinct()
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs of set keys whose shingle sets really are as similar as asked.
+
+    ``names`` has a document of each set, which is read again. Sets are told apart by their key, so a doc_id may have
+    several texts.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    holders = names.join(wanted, "key", "left_semi").select("doc_id").distinct()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            found = [shingle_set(t, words) for t in rows["text"].to_pylist()]
+            found = [(set_key(s), s.tobytes()) for s in found if len(s)]
+            keys, packed = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], ["key", "set"])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([_links(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b)], dtype=bool)
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    packed = materialize(texts.select("doc_id", sets("text").alias("set")), "sets")
-    both = pairs.join(packed.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
-    both = both.join(packed.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b")
+    texts = docs.join(holders, "doc_id", "left_semi").select("text")
+    packed = materialize(texts.mapInArrow(sets, "key long, set binary").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "sets")
+    both = pairs.join(packed.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+    both = both.join(packed.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
     return both.where(similar("set_a", "set_b")).select("a", "b")
 
 
@@ -226,41 +271,37 @@ def document_classes(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
 
     Documents link when the Jaccard similarity of their sets of ``words``-word shingles is at
     least ``percent`` / 100; component_id is the smallest doc_id reachable by links. Equal sets
-    are joined first and go on as one. Within the documents of one signature, first a few pairs
-    are verified that would connect them all, then every remaining pair between different
-    classes, so no link that matters is missed and a large group costs no pair per link.
+    are joined first and go on as one. Within the sets of one signature, first a few pairs are
+    verified that would connect them all, then every remaining pair between different classes, so
+    no link that matters is missed and a large group costs no pair per link.
 
     A text of fewer words is one shingle. Null and empty texts, or those of white space, have
-    no shingles and link with nothing. Repeated doc_ids give repeated rows; a null doc_id links
-    with nothing. Other columns are ignored.
+    no shingles and link with nothing. Repeated doc_ids give repeated rows, each in the class of its
+    own text; a null doc_id links with nothing. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     known = docs.where("doc_id is not null")
-    profiles = known.mapInPandas(partial(_profiles, words=words), "doc_id long, n long, key long, sketch binary")
-    profiles = materialize(profiles, "profiles")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    profiles = materialize(known.mapInArrow(partial(_profiles, words=words), f"doc_id {kind}, n long, key long, sketch binary"), "profiles")
     sets = profiles.where("key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     sets = materialize(sets, "shingle-sets")
-    signed = known.mapInPandas(partial(_signed, words=words, percent=percent), "signature long, key long")
-    signed = signed.repartition("signature").sortWithinPartitions("signature", "key")
-    met = materialize(signed.mapInPandas(_met, "signature long, key long"), "signatures")
-    blocks = met.groupBy("signature").count().where(F.col("count") > BLOCK)
-    met = met.join(sets, "key").join(blocks, "signature", "left")
-    met = met.withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / BLOCK).cast("int"))
-    met = met.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    met = met.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("signature", F.least("own", "to").alias("block"), F.greatest("own", "to").alias("other"), "id", "n", "sketch")
-    met = materialize(met, "groups")
-
-    tried = materialize(_candidates(met, None, percent), "pairs")
-    links = materialize(_verify(tried, known, words, percent), "links")
+    signed = known.select("text").mapInArrow(partial(_signed, words=words, percent=percent), "signature long, key long")
+    met = materialize(_shared(signed), "signatures")
+    met = materialize(met.join(sets.drop("doc_id"), "key").withColumnRenamed("key", "id"), "groups")
+
+    tried = materialize(_first_candidates(met, percent), "pairs")
+    links = materialize(_verify(tried, known, sets, words, percent), "links")
     classes = materialize(connected_components(links), "classes")
-    rest = materialize(_candidates(met, classes, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    rest = materialize(_other_candidates(met, classes, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = links.unionByName(_verify(rest, known, words, percent))
+        links = links.unionByName(_verify(rest, known, sets, words, percent))
         classes = materialize(connected_components(links), "classes")
-    rows = profiles.select("doc_id", "n", "key").join(sets.select("key", "id"), "key", "left").join(classes, "id", "left")
-    out = rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id", "doc_id").alias("component_id"))
+    named = sets.select("key", "doc_id").join(classes.withColumnRenamed("id", "key"), "key", "left")
+    named = named.select("key", "doc_id", F.coalesce("component_id", "key").alias("class"))
+    least = named.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    rows = profiles.select("doc_id", "n", "key").join(named.join(least, "class").select("key", "component_id"), "key", "left")
+    out = rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
     nameless = docs.where("doc_id is null").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return out.unionByName(nameless)
 
