@@ -7,11 +7,15 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from tests.fixtures import build_platoons
 from trackmine.operators import detect
 from trackmine.plans import batch, jobs
+from trackmine.plans.store import superseded_runs
 from trackmine.schemas import EGO_TRAJECTORY
 from trackmine.sources.stored import decode_payload, read_event_tables
 from trackmine.sources.tables import track_points
@@ -39,11 +43,12 @@ def test_batch_run_stores_every_stage_and_reruns_in_place(spark, platoons, out_d
     first = batch.read_stored_samples(spark, out_dir)
     assert first.count() == 106
     first_keys = _sample_keys(first)
-    parts = sorted(p for p in os.listdir(f"{out_dir}/clean") if p[len("recording_id="):].isdigit())
+    (run,) = os.listdir(f"{out_dir}/clean")
+    parts = sorted(p for p in os.listdir(f"{out_dir}/clean/{run}") if p[len("recording_id="):].isdigit())
     assert parts == ["recording_id=1", "recording_id=2"]
-    events = read_event_tables(spark, f"{out_dir}/events")
+    events = batch.read_stored_events(spark, out_dir)
     assert events.count() == 126
-    # rerunning one recording replaces its files and leaves the other recording alone
+    # rerunning one recording replaces its rows and leaves the other recording alone
     batch.run_batch(spark, points.filter("recording_id = 1"), None, out_dir, ingested_at="rerun")
     again = batch.read_stored_samples(spark, out_dir)
     assert again.count() == 106
@@ -52,6 +57,38 @@ def test_batch_run_stores_every_stage_and_reruns_in_place(spark, platoons, out_d
     assert first_keys == _sample_keys(again)
 
 
+def test_stopped_rerun_changes_nothing(spark, platoons, out_dir, monkeypatch):
+    """A rerun that stops before any of its writes leaves the earlier rows readable."""
+    points = track_points(spark, platoons).filter("recording_id = 1")
+    batch.run_batch(spark, points, None, out_dir, ingested_at="first")
+    want, events = _sample_keys(batch.read_stored_samples(spark, out_dir)), batch.read_stored_events(spark, out_dir).count()
+    writes, write = [], DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if path.startswith(out_dir):
+            writes.append(path)
+            if len(writes) == stop:
+                raise InterruptedError(path)
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    for stop in range(1, 20):
+        writes.clear()
+        try:
+            batch.run_batch(spark, points, None, out_dir, ingested_at=f"rerun {stop}")
+            break
+        except InterruptedError:
+            stored = batch.read_stored_samples(spark, out_dir)
+            assert _sample_keys(stored) == want and {r.ingested_at for r in stored.collect()} == {"first"}
+            assert batch.read_stored_events(spark, out_dir).count() == events
+            assert [r.status for r in batch.read_summary(spark, out_dir).collect()] == ["ok"]
+    assert stop > 6 and "summary" in writes[-1]
+    stored = batch.read_stored_samples(spark, out_dir)
+    assert _sample_keys(stored) == want and {r.ingested_at for r in stored.collect()} == {f"rerun {stop}"}
+    # the first run and the stopped ones that stored clean tracks can go
+    assert superseded_runs(spark, out_dir).count() == len(os.listdir(f"{out_dir}/clean")) - 1
+
+
 def test_empty_and_eventless_recordings_get_a_status(spark, data_root, out_dir):
     folder = f"{data_root}/sf0.001"
     summary = jobs.run_summary(spark, folder).collect()
@@ -159,6 +196,17 @@ def test_unreadable_event_table_is_reported(spark, platoons, out_dir, caplog):
     assert "onramp_merge" in caplog.text and left.filter("scenario_type = 'onramp_merge'").isEmpty() and not left.isEmpty()
 
 
+def test_other_read_errors_are_raised(spark, platoons, out_dir, monkeypatch):
+    detect.write_events(jobs.events_of(jobs.clean_points(spark, platoons)), out_dir)
+
+    def lost(self):
+        raise PySparkException("made-up failure: a node was lost while reading")
+
+    monkeypatch.setattr(DataFrame, "count", lost)
+    with pytest.raises(PySparkException, match="node was lost"):
+        read_event_tables(spark, out_dir)
+
+
 def test_only_json_lists_are_payloads(spark):
     # deliberately bad payloads
     texts = ['[{"frame": 1}]', '[{"frame": 1}] xx', '{"frame": 1}', "", None, "[", " [] "]

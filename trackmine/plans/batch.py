@@ -1,20 +1,21 @@
 """The batch job: from raw recordings to stored samples and a per-recording summary.
 
-Stages, each stored under the run's output folder and partitioned by recording so a rerun
-of a recording replaces only its own rows, also where it now has none:
+Stages, each stored under the output folder by run and recording:
 
 * ``clean/``    clean tracks
 * ``events/``   events by scenario type and recording
 * ``samples/``  samples in their stored form (JSON payloads and an ingestion stamp)
 * ``summary/``  one row per recording: status, clean rows, vehicles, events, samples
 
+The summary comes last and makes the run the one that its recordings are read from. Until then,
+and if the run stops early, readers see what earlier runs stored; see :mod:`trackmine.plans.store`.
+
 Each recording is one source file, delivered either as typed observations or as raw text
 lines; every key includes ``recording_id``, so recordings never mix.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from trackmine.config import PipelineConfig
 from trackmine.operators import clean as clean_ops
 from trackmine.operators import detect, samples
 from trackmine.plans.stage import materialize
-from trackmine.plans.store import RUN, read_by_recording, write_by_recording
+from trackmine.plans.store import latest_summary, new_run, read_by_recording, run_path, write_by_recording
 from trackmine.schemas import SAMPLE_COLUMNS, SCENARIO_TYPES, STORED_SAMPLE_COLUMNS
 from trackmine.sources.stored import read_event_tables
 from trackmine.sources.text import text_scan
@@ -118,26 +119,26 @@ def run_batch(
     re-read of stored rows, not a re-run of the cleaning.
     """
     out = out_dir.rstrip("/")
-    run = F.lit(uuid.uuid4().hex)
+    run = new_run()
     raw = raw_observations(points, lines)
     # stored once, bucketed by track so the detectors and windowers read it without an
     # exchange; the run folder gets a copy partitioned by recording
     clean = materialize(clean_ops.clean_tracks(raw, cfg.clean), "clean", TRACK)
-    clean_ops.write_clean(clean.withColumn(RUN, run), f"{out}/clean")
+    clean_ops.write_clean(clean, run_path(out, "clean", run))
     recs = materialize(recordings_of(points, lines))
     events = materialize(detect.all_events(clean, cfg.detect))
-    detect.write_events(events.withColumn(RUN, run), f"{out}/events")
+    detect.write_events(events, run_path(out, "events", run))
     sample_df = materialize(cut_samples(clean, events, cfg, windower))
     stored = sink_form(sample_df, ingested_at or utc_stamp())
-    write_by_recording(stored.withColumn(RUN, run), f"{out}/samples")
+    write_by_recording(stored, run_path(out, "samples", run))
     # last, as it makes this run the one that readers see
-    write_by_recording(summarize(recs, clean, events, sample_df).withColumn(RUN, run), f"{out}/summary")
+    summarize(recs, clean, events, sample_df).write.parquet(run_path(out, "summary", run))
     return read_summary(spark, out).join(recs, "recording_id", "left_semi").select(*SUMMARY_COLUMNS)
 
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per recording of a run folder, with the id of the run that stored it last."""
-    return read_by_recording(spark, f"{out_dir.rstrip('/')}/summary")
+    return latest_summary(spark, out_dir)
 
 
 def read_stored_samples(spark: SparkSession, out_dir: str, recordings: DataFrame | None = None) -> DataFrame:

@@ -54,23 +54,31 @@ def unique_samples(decoded: DataFrame) -> DataFrame:
     return decoded.dropDuplicates(["sample_id"])
 
 
+def _absent_or_damaged(error: Exception) -> bool:
+    """Whether a read failed because a table is missing or a file of it is no Parquet file."""
+    if isinstance(error, AnalysisException):
+        return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+    return "is not a Parquet file" in str(error)
+
+
 def read_event_tables(spark: SparkSession, path: str, runs: DataFrame | None = None) -> DataFrame:
     """Events stored per scenario type and recording, as one typed table.
 
-    A type whose table is missing or has an unreadable file is left out with a warning that
-    names it. Ids are cast back to integers wherever a writer stored them as doubles. ``runs``
-    limits every recording to one run, see :func:`trackmine.plans.store.read_by_recording`.
+    A type whose table is missing or has a damaged file is left out with a warning that names it;
+    any other error, such as a lost node, is raised. Ids are cast back to integers wherever a
+    writer stored them as doubles. ``runs`` limits every recording to one run, see
+    :func:`trackmine.plans.store.read_by_recording`.
     """
     out = spark.createDataFrame([], EVENT_SCHEMA)
     for kind in SCENARIO_TYPES:
-        table = f"{path}/scenario_type={kind}"
         try:
-            df = read_by_recording(spark, table, runs)
+            df = read_by_recording(spark, path, runs, f"scenario_type={kind}")
             df.count()  # reads every file's footer
         except (AnalysisException, Py4JJavaError, PySparkException) as error:
-            log.warning("left out the unreadable event table %s: %s", table, str(error).splitlines()[0])
+            if not _absent_or_damaged(error):
+                raise
+            log.warning("left out the unreadable event table %s/%s: %s", path, kind, str(error).splitlines()[0])
             continue
-        df = df.withColumn("scenario_type", F.lit(kind))
         present = set(df.columns)
         out = out.unionByName(df.select(*[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
