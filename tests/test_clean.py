@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
+from trackmine.config import CleanConfig
 from trackmine.operators import clean as C
-from trackmine.sources.tables import track_points
+from trackmine.sources.tables import read_table, track_points
 
 CASES = [
     ("coerce_and_fill", C.coerce_and_fill, C.COERCE_AND_FILL_SQL),
@@ -25,6 +27,21 @@ def test_cleaning_matches_sql(spark, data_root, scale, name, op, sql):
     assert_matches(op(track_points(spark, folder)), folder, sql)
 
 
+@pytest.mark.parametrize("name,op,sql", [c for c in CASES if c[0] in ("dedup_first", "clean_tracks")], ids=["dedup_first", "clean_tracks"])
+def test_combining_lines_first_changes_nothing(spark, data_root, name, op, sql):
+    """Every track treated as crowded."""
+    folder = f"{data_root}/odd"
+    assert_matches(op(track_points(spark, folder), CleanConfig(most_lines=0)), folder, sql)
+
+
+def test_stuck_logger_gives_one_line_per_frame(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.1", "peak_points")
+    track = ["recording_id", "Vehicle_ID"]
+    before = raw.groupBy(*track).count().agg(F.max("count")).first()[0]
+    after = C._combine_repeats(C._coerce(raw), CleanConfig()).groupBy(*track).count().agg(F.max("count")).first()[0]
+    assert before > 10 * after
+
+
 def test_clean_profile(spark, data_root):
     folder = f"{data_root}/sf0.01"
     clean = C.clean_tracks(track_points(spark, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from trackmine.operators import samples
 from trackmine.plans import jobs
 
 TRACK_LEVEL = [
@@ -109,3 +110,14 @@ def test_validation_reads_clean_tracks_in_place(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "trackmine_clean" in plan
     assert _exchanges_over_clean(plan) == 0
+
+
+def test_only_near_vehicles_get_point_lists(spark, data_root):
+    """The distance test lies below the aggregate that lists a vehicle's points."""
+    for job in (jobs.samples_gap_aware, jobs.samples_fixed):
+        clean = jobs.clean_points(spark, f"{data_root}/sf0.01")
+        cut = samples.samples_gap_aware if job is jobs.samples_gap_aware else samples.samples_fixed
+        lines = cut(clean, jobs.events_of(clean))._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        lists = [i for i, line in enumerate(lines) if "collect_list(struct(frame" in line and "vehicle_id" in line]
+        tests = [i for i, line in enumerate(lines) if "Filter" in line and "SQRT" in line]
+        assert lists and tests and min(lists) < min(tests)

@@ -9,6 +9,7 @@ import pytest
 
 from tests.oracle import assert_matches, duck
 from trackmine.operators import clean as C
+from trackmine.plans import jobs
 from trackmine.sources import text as X
 from trackmine.sources.tables import trajectory_lines
 
@@ -79,6 +80,18 @@ def test_dirty_lines(spark, dirty_files):
     assert got[0][0] == len(kept)
 
 
+def test_scan_job_reports_dropped_lines(spark, dirty_files, out_dir, caplog):
+    spark.conf.set(jobs.OUTPUT_KEY, out_dir)
+    try:
+        assert jobs.text_scan(spark, dirty_files).count() == 9
+    finally:
+        spark.conf.unset(jobs.OUTPUT_KEY)
+    (report,) = os.listdir(out_dir)
+    stored = {r.recording_id: r for r in spark.read.parquet(f"{out_dir}/{report}").collect()}
+    assert stored == {r.recording_id: r for r in jobs.text_scan_report(spark, dirty_files).collect()}
+    assert "1 files failed" in caplog.text and "7 lines dropped" in caplog.text
+
+
 def test_text_recordings_clean_like_typed_ones(spark, data_root):
     folder = f"{data_root}/odd"
     lines = trajectory_lines(spark, folder)

@@ -23,6 +23,10 @@ class CleanConfig:
     accel_ms2: tuple[float, float] = (-10.0, 10.0)
     length_m: tuple[float, float] = (1.0, 30.0)
     width_m: tuple[float, float] = (0.5, 5.0)
+    # a track with more lines than twice its frames plus ``spare_lines``, or than ``most_lines``,
+    # is reduced to one line per frame before tracks are gathered; the result is the same
+    spare_lines: int = 100
+    most_lines: int = 20_000
 
 
 @dataclass(frozen=True)

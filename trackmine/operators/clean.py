@@ -4,11 +4,11 @@ Rules, in order: null out non-finite values and drop rows missing a mandatory fi
 first row in file order per (recording, vehicle, frame); keep the road segment and known lanes;
 convert to SI units; take the previous row's lane, speed and position; drop implausible rows.
 
-Identical lines are first collapsed by an aggregate that combines them before its shuffle,
-so repeated lines never pile up in one task. All per-track work then runs over one hash
-partitioning on (recording_id, Vehicle_ID): the duplicate test and the lags share a single
-exchange and a single sort. A track is one vehicle's pass over a 1,650 ft segment, so once
-copies are collapsed no partition key grows with the recording.
+All per-track work runs over one hash partitioning on (recording_id, Vehicle_ID): the duplicate
+test and the lags share a single exchange and a single sort. A track is one vehicle's pass over a
+1,650 ft segment, so it stays small, unless a stuck logger repeats its lines. Such tracks are found
+by a count first, and an aggregate that combines lines before its shuffle reduces them to one row
+per frame, so no task gathers the repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trackmine.config import FT_TO_M, CleanConfig
 from trackmine.functions.numeric import finite_or_null
+from trackmine.plans.stage import materialize
 from trackmine.plans.store import write_by_recording
 from trackmine.schemas import (
     CLEAN_COLUMNS,
@@ -112,25 +113,58 @@ def _add_lags(df: DataFrame) -> DataFrame:
     )
 
 
-def _firsts(raw: DataFrame) -> DataFrame:
+def _combine_repeats(df: DataFrame, cfg: CleanConfig) -> DataFrame:
+    """Reduce tracks with far more lines than frames to the first complete line of each frame.
+
+    Other tracks pass unchanged, and without crowded tracks the plan is that of ``df``. Lines
+    without a vehicle count as one track per recording.
+    """
+    frames = F.coalesce(F.max("Frame_ID") - F.min("Frame_ID") + 1, F.lit(0))
+    tracks = df.groupBy(*TRACK).agg(F.count(F.lit(1)).alias("_lines"), frames.alias("_frames"))
+    crowded = tracks.where(F.col("_lines") > F.least(2 * F.col("_frames") + cfg.spare_lines, F.lit(cfg.most_lines)))
+    crowded = crowded.select(*[F.col(c).alias(f"_{c}") for c in TRACK])
+    if crowded.isEmpty():
+        return df
+    crowded = materialize(crowded, "crowded-tracks")
+    same = F.col(TRACK[0]).eqNullSafe(F.col(f"_{TRACK[0]}")) & F.col(TRACK[1]).eqNullSafe(F.col(f"_{TRACK[1]}"))
+    keys = [*TRACK, "Frame_ID"]
+    line = F.struct("line_no", *[c for c in df.columns if c not in (*keys, "line_no")])
+    first = df.join(crowded, same, "left_semi").groupBy(*keys).agg(F.min(F.when(~F.col("_missing"), line)).alias("_line"))
+    first = first.where("_line is not null").select(*keys, "_line.*")
+    return df.join(crowded, same, "left_anti").unionByName(first)
+
+
+def _firsts(raw: DataFrame, cfg: CleanConfig) -> DataFrame:
     """Lines with the ``_first`` flag; incomplete lines are dropped only after the window.
 
     Keeping them through the window means no filter on the coerced values sits right above
     the source, so parsed text columns are computed once per row instead of being
     substituted into a pushed-down filter.
     """
-    return _flag_first(_coerce(raw.select(*RAW_COLUMNS)))
+    return _flag_first(_combine_repeats(_coerce(raw.select(*RAW_COLUMNS)), cfg))
+
 
+def _first_lines(raw: DataFrame, rule: Column) -> DataFrame:
+    """Per vehicle and frame: the first complete line, its rule's number from 0 to 7, and line counts.
+
+    Everything is a whole number, so the aggregate combines lines before its shuffle in place.
+    """
+    complete = ~F.col("_missing")
+    return _coerce(raw.select(*RAW_COLUMNS)).groupBy(*TRACK, "Frame_ID").agg(
+        F.count_if(complete).alias("complete"), F.count_if("_missing").alias("missing"),
+        F.min(F.when(complete, F.col("line_no") * 8 + rule)).alias("_line"),
+    ).withColumns({"line_no": F.floor(F.col("_line") / 8), "rule": F.pmod("_line", F.lit(8))})
 
-def dedup_first(raw: DataFrame) -> DataFrame:
+
+def dedup_first(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """One row per (recording, vehicle, frame): the first complete one in file order."""
-    df = _firsts(raw)
+    df = _firsts(raw, cfg)
     return _fill(df.filter("_first")).select(*RAW_COLUMNS)
 
 
 def road_filters(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Deduplicated rows on the segment, in known lanes, with plausible motion and size."""
-    df = _firsts(raw)
+    df = _firsts(raw, cfg)
     df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg) & plausible(cfg))
     return _fill(df).select(*RAW_COLUMNS)
 
@@ -141,8 +175,8 @@ def monotonic_frames(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFr
     The default cleaning skips this step; it keeps every row this query would drop only when
     a vehicle's lines are out of file order.
     """
-    df = _firsts(raw)
-    df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg))
+    on_road = F.when(on_segment(cfg) & in_lane(cfg), 1).otherwise(0)
+    df = _first_lines(raw, on_road).filter("rule = 1")
     w = Window.partitionBy(*TRACK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_earlier_max", F.max("Frame_ID").over(w))
     df = df.filter(F.col("_earlier_max").isNull() | (F.col("Frame_ID") >= F.col("_earlier_max")))
@@ -155,7 +189,7 @@ def clean_tracks(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     Lags are taken before the plausibility test, so ``prev_*`` and ``lateral_disp`` may refer
     to a row that the test later drops.
     """
-    df = _firsts(raw)
+    df = _firsts(raw, cfg)
     df = df.filter(F.col("_first") & on_segment(cfg) & in_lane(cfg))
     df = _add_lags(_convert(_fill(df)))
     return df.filter(plausible(cfg)).select(*CLEAN_COLUMNS)
@@ -163,21 +197,12 @@ def clean_tracks(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame, cfg: CleanConfig = CleanConfig()) -> DataFrame:
     """Rows removed by each rule per recording, each row charged to the first rule it fails."""
-    df = _firsts(raw)
-    rule = (
-        F.when(F.col("_missing"), "missing")
-        .when(~F.col("_first"), "duplicate")
-        .when(~on_segment(cfg), "segment")
-        .when(~in_lane(cfg), "lane")
-        .when(~plausible(cfg), "plausibility")
-    )
-    per_rec = df.withColumn("_rule", rule).groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        *[
-            F.count_if(F.col("_rule") == r).alias(f"n_{r}")
-            for r in RULES
-        ],
-    )
+    checks = {"segment": on_segment(cfg), "lane": in_lane(cfg), "plausibility": plausible(cfg)}
+    rule = F.coalesce(*[F.when(~check, F.lit(k + 1)) for k, check in enumerate(checks.values())], F.lit(0))
+    removed = {"missing": F.sum("missing"), "duplicate": F.sum(F.greatest(F.col("complete") - 1, F.lit(0))), "monotonic": F.lit(0).cast("long")}
+    removed |= {name: F.count_if(F.col("rule") == k + 1) for k, name in enumerate(checks)}
+    per_rec = _first_lines(raw, rule).groupBy("recording_id").agg(
+        F.sum(F.col("complete") + F.col("missing")).alias("raw_rows"), *[removed[r].alias(f"n_{r}") for r in RULES])
     # one row per rule, rows_before reduced by every earlier rule's removals
     parts = []
     for i, r in enumerate(RULES):

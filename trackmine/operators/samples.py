@@ -14,7 +14,8 @@ longs, which keeps join keys narrow. The gap-aware windower joins the events to
 tracks on the key the clean table is bucketed on, and the join emits only the rows of each
 event's window: the clean table is never reshuffled or multiplied for it. The
 neighbour search is an equi-join on (recording_id, frame): its output is bounded by 50 x
-vehicles on the road per event, and one aggregate gives counts, centroids and point lists.
+vehicles on the road per event. Its rows are gathered once, by event; counts and centroids decide
+there which vehicles are near, and only these get point lists.
 """
 
 from __future__ import annotations
@@ -133,9 +134,24 @@ def _candidates(frames: DataFrame, clean: DataFrame) -> DataFrame:
     return frames.join(others, ["recording_id", "frame"]).filter(F.col("vehicle_id") != F.col("ego_id"))
 
 
-def _neighbour_stats(cand: DataFrame, cfg: SampleConfig) -> DataFrame:
-    """Per (event, vehicle): counted rows, centroid and the frame-sorted point list."""
+def _neighbour_stats(cand: DataFrame, ego: DataFrame) -> DataFrame:
+    """Per (event, vehicle): counted rows and the distance between the vehicle's and the ego's centroid."""
+    stats = cand.groupBy(*EV, "vehicle_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("x_m").alias("_vx"), F.avg("y_m").alias("_vy"))
+    return stats.join(ego.select(*EV, "_cx", "_cy"), EV).withColumn("distance_m", _distance())
+
+
+def _distance() -> Column:
+    return F.sqrt((F.col("_vx") - F.col("_cx")) ** 2 + (F.col("_vy") - F.col("_cy")) ** 2)
+
+
+def _near_tracks(cand: DataFrame, cfg: SampleConfig, least_rows: float = 0.0) -> DataFrame:
+    """Per (event, near vehicle) the frame-sorted point list; ``cand`` carries the ego's centroid."""
     d = cfg.payload_decimals
+    vehicle = Window.partitionBy(*EV, "vehicle_id")
+    rows = cand.repartition(*EV).withColumns(
+        {"_rows": F.count(F.lit(1)).over(vehicle), "_vx": F.avg("x_m").over(vehicle), "_vy": F.avg("y_m").over(vehicle)})
+    rows = rows.filter((_distance() <= cfg.neighbour_radius_m) & (F.col("_rows") >= least_rows))
     point = F.struct(
         F.col("frame"),
         round_half_even("x_m", d).alias("x_m"),
@@ -143,18 +159,7 @@ def _neighbour_stats(cand: DataFrame, cfg: SampleConfig) -> DataFrame:
         round_half_even("speed_ms", d).alias("speed_ms"),
         F.col("Lane_ID"),
     )
-    return cand.groupBy(*EV, "vehicle_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("x_m").alias("_vx"),
-        F.avg("y_m").alias("_vy"),
-        F.array_sort(F.collect_list(point)).alias("_pts"),
-    )
-
-
-def _with_distance(stats: DataFrame, ego: DataFrame) -> DataFrame:
-    j = stats.join(ego.select(*EV, "_cx", "_cy"), EV)
-    dist = F.sqrt((F.col("_vx") - F.col("_cx")) ** 2 + (F.col("_vy") - F.col("_cy")) ** 2)
-    return j.withColumn("distance_m", dist)
+    return rows.groupBy(*EV, "vehicle_id").agg(F.array_sort(F.collect_list(point)).alias("_pts"))
 
 
 def _surrounding(kept: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def neighbours_gap_aware(clean: DataFrame, events: DataFrame, cfg: SampleConfig
     _, pts = gap_aware_points(clean, events, cfg)
     ego = _ego_summary(pts, cfg)
     cand = _candidates(pts.select(*EV, "ego_id", "frame"), clean)
-    stats = _with_distance(_neighbour_stats(cand, cfg), ego)
+    stats = _neighbour_stats(cand, ego)
     coverage = F.col("rows") / F.lit(float(cfg.window_rows))
     return stats.withColumn("coverage", coverage).filter(
         (F.col("coverage") >= cfg.min_coverage) & (F.col("distance_m") <= cfg.neighbour_radius_m)
@@ -209,12 +214,9 @@ def samples_gap_aware(clean: DataFrame, events: DataFrame, cfg: SampleConfig = S
     """One sample of exactly 50 present ego rows per event whose ego track has 50 rows."""
     _, pts = gap_aware_points(clean, events, cfg)
     ego = _ego_summary(pts, cfg)
-    cand = _candidates(pts.select(*EV, "ego_id", "frame"), clean)
-    stats = _with_distance(_neighbour_stats(cand, cfg), ego)
-    coverage = F.col("rows") / F.lit(float(cfg.window_rows))
-    kept = stats.filter(
-        (coverage >= cfg.min_coverage) & (F.col("distance_m") <= cfg.neighbour_radius_m)
-    )
+    event = Window.partitionBy(*EV)
+    frames = pts.select(*EV, "ego_id", "frame", F.avg("x_m").over(event).alias("_cx"), F.avg("y_m").over(event).alias("_cy"))
+    kept = _near_tracks(_candidates(frames, clean), cfg, cfg.min_coverage * cfg.window_rows)
     return _assemble(events, ego, _surrounding(kept))
 
 
@@ -230,8 +232,8 @@ def recording_frame_range(clean: DataFrame) -> DataFrame:
 def fixed_bounds(clean: DataFrame, events: DataFrame, cfg: SampleConfig = SampleConfig()) -> DataFrame:
     """Per event: the 50-frame window centred on its midpoint, clamped to the recording.
 
-    The per-recording range table has one row of three longs per recording and is broadcast,
-    so events of a recording holding most of the traffic are not gathered into one task.
+    The per-recording range table has one row of three longs per recording, so adaptive execution
+    broadcasts it, and events of a recording holding most of the traffic stay spread over tasks.
     """
     span = cfg.window_rows - 1
     ev = events.select(*EV, "ego_id", _mid(events).alias("_mid"))
@@ -244,15 +246,11 @@ def fixed_bounds(clean: DataFrame, events: DataFrame, cfg: SampleConfig = Sample
 
 
 def _fixed_candidates(clean: DataFrame, bounds: DataFrame) -> DataFrame:
-    """All clean rows, ego included, at each frame of each event's range."""
+    """Other vehicles' clean rows at each frame of each event's range."""
     frames = bounds.select(
-        *EV, "ego_id", F.explode(F.sequence("window_start_frame", "window_end_frame")).alias("frame")
+        *EV, "ego_id", "_cx", "_cy", F.explode(F.sequence("window_start_frame", "window_end_frame")).alias("frame")
     )
-    rows = clean.select(
-        "recording_id", F.col("Frame_ID").alias("frame"), F.col("Vehicle_ID").alias("vehicle_id"),
-        "x_m", "y_m", "speed_ms", "accel_ms2", "Lane_ID",
-    )
-    return frames.join(rows, ["recording_id", "frame"])
+    return _candidates(frames, clean)
 
 
 def _fixed_ego_rows(clean: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -276,28 +274,25 @@ def _fixed_parts(clean: DataFrame, events: DataFrame, cfg: SampleConfig):
         F.avg("y_m").alias("_cy"),
         F.array_sort(F.collect_list(_payload_point(cfg.payload_decimals))).alias("ego_trajectory"),
     )
-    others = _fixed_candidates(clean, bounds).filter(F.col("vehicle_id") != F.col("ego_id"))
-    stats = _with_distance(_neighbour_stats(others, cfg), ego)
-    return bounds, ego, stats
+    return ego, _fixed_candidates(clean, bounds.join(ego.select(*EV, "_cx", "_cy"), EV))
 
 
 def fixed_windows(clean: DataFrame, events: DataFrame, cfg: SampleConfig = SampleConfig()) -> DataFrame:
     """Per event with ego rows in range: window bounds and the ego's row count there."""
-    _, ego, _ = _fixed_parts(clean, events, cfg)
+    ego, _ = _fixed_parts(clean, events, cfg)
     return ego.select(*EV, "window_start_frame", "window_end_frame", F.col("ego_frame_count").alias("ego_rows"))
 
 
 def neighbours_fixed(clean: DataFrame, events: DataFrame, cfg: SampleConfig = SampleConfig()) -> DataFrame:
     """Vehicles whose centroid over the range lies within 60 m of the ego's; no coverage rule."""
-    _, _, stats = _fixed_parts(clean, events, cfg)
-    return stats.filter(F.col("distance_m") <= cfg.neighbour_radius_m)
+    ego, others = _fixed_parts(clean, events, cfg)
+    return _neighbour_stats(others, ego).filter(F.col("distance_m") <= cfg.neighbour_radius_m)
 
 
 def samples_fixed(clean: DataFrame, events: DataFrame, cfg: SampleConfig = SampleConfig()) -> DataFrame:
     """One sample over the fixed 50-frame range per event whose ego has a row in it."""
-    _, ego, stats = _fixed_parts(clean, events, cfg)
-    kept = stats.filter(F.col("distance_m") <= cfg.neighbour_radius_m)
-    return _assemble(events, ego, _surrounding(kept))
+    ego, others = _fixed_parts(clean, events, cfg)
+    return _assemble(events, ego, _surrounding(_near_tracks(others, cfg)))
 
 
 __all__ = [

@@ -8,6 +8,7 @@ once per job.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import audit, calibrate, detect, overlaps, replay, samples, scenes, traffic, validate
+from trackmine.operators import audit, calibrate, detect, gaps, overlaps, platoons as platoon_ops, profiles, replay, samples, scenes, traffic, validate, waves
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.plans.store import read_by_recording, write_by_recording
-from trackmine.schemas import CLEAN_COLUMNS, EVENT_KEY, SAMPLE_COLUMNS, STORED_SAMPLE_COLUMNS
+from trackmine.schemas import CLEAN_COLUMNS, EVENT_KEY, RAW_COLUMNS, SAMPLE_COLUMNS, STORED_SAMPLE_COLUMNS
 from trackmine.session import scratch_path
 from trackmine.sources import stored, text
 from trackmine.sources.tables import read_table, track_points, trajectory_lines
 from trackmine.streaming import incremental
 
+log = logging.getLogger(__name__)
+
 # Session setting naming the folder under which jobs write their runs.
 OUTPUT_KEY = "trackmine.output.dir"
 
@@ -183,6 +186,35 @@ def follower_model_fit(spark: SparkSession, folder: str) -> DataFrame:
         calibrate.following_points(clean, detect.car_following(clean), read_table(spark, folder, "peak_recordings")))
 
 
+def stop_and_go_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected regions of slow traffic per recording and lane, with their extent and speed."""
+    return waves.stop_and_go_waves(clean_ops.clean_tracks(track_points(spark, folder)))
+
+
+def platoons(spark: SparkSession, folder: str) -> DataFrame:
+    """Strings of three or more vehicles that follow one another in the peak-hour recordings."""
+    clean = peak_clean(spark, folder)
+    return platoon_ops.platoons(clean, detect.car_following(clean))
+
+
+def leader_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose stated leader is not the vehicle ahead."""
+    return gaps.leader_audit(clean_points(spark, folder))
+
+
+def merge_gap_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps offered to and taken by merging vehicles of the peak-hour recordings."""
+    clean = peak_clean(spark, folder)
+    return gaps.merge_gap_choices(clean, detect.onramp_merge(clean))
+
+
+def mergeable_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of speed, acceleration and gap per site, from one stored summary per recording."""
+    points, out = track_points(spark, folder), run_folder(spark, "profiles")
+    profiles.store_profiles(clean_points(spark, folder), points.select("recording_id"), out)
+    return profiles.site_percentiles(spark, out, read_table(spark, folder, "recordings"))
+
+
 # --------------------------------------------------------------------------- sampling
 
 
@@ -277,8 +309,19 @@ def skipped_events(spark: SparkSession, folder: str, cfg: SampleConfig = SampleC
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed observations parsed from raw text files, one row per kept line."""
-    return text.text_scan(trajectory_lines(spark, folder))
+    """Typed observations parsed from raw text files, one row per kept line.
+
+    Each line is parsed once and stored. A report of the dropped lines of every file is stored
+    beside the run's other output; files that failed for want of a source column are logged.
+    """
+    lines = trajectory_lines(spark, folder)
+    parsed = materialize(text.parsed_lines(lines), "parsed-lines")
+    report = run_folder(spark, "text-scan-report", stamped=True)
+    text.scan_report(lines, parsed.filter("reason is not null").select("recording_id", "reason")).write.parquet(report)
+    totals = spark.read.parquet(report).agg(F.count_if(F.expr("missing_columns is null or size(missing_columns) > 0")), F.sum("dropped_lines")).first()
+    if totals[0] or totals[1]:
+        log.warning("text scan: %s files failed for want of a source column, %s lines dropped; see %s", *totals, report)
+    return parsed.filter("reason is null").select(*RAW_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,20 +71,22 @@ def _classified(lines: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason)
 
 
-def text_scan(lines: DataFrame) -> DataFrame:
-    """Typed raw observations, one row per kept data line; duplicates are kept."""
-    kept = _classified(lines).filter(F.col("reason").isNull())
-    fields = kept.select(
-        "recording_id", "line_no",
-        *[F.get(F.col("_tok"), F.col(f"_p_{c}") - 1).alias(c) for c in SOURCE_NAMES],
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every data line as a typed raw observation, with ``reason`` where the scan drops it."""
+    fields = _classified(lines).select(
+        "recording_id", "line_no", "reason",
+        *[F.get(F.col("_tok"), F.when(F.col(f"_p_{c}") > 0, F.col(f"_p_{c}") - 1)).alias(c) for c in SOURCE_NAMES],
     )
     values = {}
     for c in SOURCE_NAMES:
         v = parse_decimal(F.col(c))
         values[c] = truncate_to_long(v) if c in LONG_SOURCE else v
-    return fields.select("recording_id", "line_no", *[values[c].alias(c) for c in SOURCE_NAMES]).select(
-        *RAW_COLUMNS
-    )
+    return fields.select("recording_id", "line_no", *[values[c].alias(c) for c in SOURCE_NAMES], "reason")
+
+
+def text_scan(lines: DataFrame) -> DataFrame:
+    """Typed raw observations, one row per kept data line; duplicates are kept."""
+    return parsed_lines(lines).filter(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -93,9 +95,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return out.select("recording_id", "line_no", "reason", "text")
 
 
-def scan_report(lines: DataFrame) -> DataFrame:
-    """Per file: dropped lines by reason and the source columns its header lacks."""
-    dropped = rejected_lines(lines).groupBy("recording_id").agg(
+def scan_report(lines: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
+    """Per file: dropped lines by reason and the source columns its header lacks.
+
+    ``dropped`` (recording_id, reason) are the dropped lines, where they are known already.
+    """
+    dropped = (rejected_lines(lines) if dropped is None else dropped).groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("dropped_lines"),
         F.count_if(F.col("reason") == "blank").alias("blank_lines"),
         F.count_if(F.col("reason") == "too_long").alias("too_long_lines"),
