@@ -229,6 +229,18 @@ def test_url_rules_and_reputation(spark):
     }
 
 
+def test_targets_and_clashing_names(spark):
+    """Made-up sizes: the first source can't give its share, so the others take it over by weight."""
+    sizes = {"a": 20, "b": 300, "c": 300, None: 100}
+    rows = [(k, " ".join(["w"] * 10), source, "own") for source, n in sizes.items() for k in range(n // 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, h string").withColumns({"whole": F.lit("own"), "cut": F.lit("own")})
+    got = mixing.mix_sources(docs, [3, 1, 2]).collect()
+    assert {r["h"] + r["whole"] + r["cut"] for r in got} == {"ownownown"} and len(got) == 72
+    # 1080 words in all: 40 from a and 200 from the last are full; b and c share 840 as 1:2, at most 600
+    want = {"a": 40, None: 200, "b": 280, "c": 560}
+    assert {r["source"]: pytest.approx(r["target"]) for r in got} == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert jaccard.document_classes(none).isEmpty() and substrings.remove_repeats(none).isEmpty()

@@ -31,3 +31,9 @@ def test_links_match_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_every_length_is_compared(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.001], 0), (3, [1.0, 2.0, 3.0], 0), (4, [1.0, 2.0, 3.001], 0), (5, [9.0, 0.0, 0.0], 0), (6, [2.0, 4.0], 0)]
+    got = sorted(tuple(r) for r in vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert [r[:2] for r in got] == [(1, 2), (2, 2), (3, 1), (4, 1), (5, 0), (6, 2)]

@@ -92,11 +92,11 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     """
     own = [c for c in docs.columns if c not in ("text", "size", "source_size", "target", "copies")]
     size, h = _sized()
-    rows = materialize(docs.select(*own, size.alias("size"), h.alias("h")), "sizes")
+    rows = materialize(docs.select(F.struct(*own).alias("doc"), "source", size.alias("size"), h.alias("h")), "sizes")
     per = _thresholds(rows, weights, share, most)
     out = rows.join(per, F.col("source").eqNullSafe(F.col("_s")))
     copies = F.col("whole") + (F.col("h") < F.col("cut")).cast("long")
-    return out.select(*own, "size", "source_size", "target", copies.alias("copies"))
+    return out.select("doc.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def repeat_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:

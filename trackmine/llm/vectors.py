@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmine.llm.components import connected_components
+from trackmine.functions.components import connected_components
 from trackmine.plans.stage import materialize
 
 #: Covering radii of the nested levels; on unit vectors, cosine c is distance sqrt(2 - 2c).
@@ -145,21 +146,19 @@ def near_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     blocks is traversed by its cover trees. Without structure in the data nearly all pairs of
     blocks remain: the work then grows with the square of the distinct vectors.
 
-    A null or zero vector, or one with null, infinite or NaN components, links with nothing, as
-    do vectors of another length than the sample's; such rows have n_links 0. Repeated vec_ids
-    are separate vectors under one id. An empty table gives an empty result.
+    Only vectors of one length can link, so every length is searched by itself. A null or zero
+    vector, or one with null, infinite or NaN components, links with nothing and has n_links 0.
+    Repeated vec_ids are separate vectors under one id. An empty table gives an empty result.
     """
     table = table.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     fine = F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0)
     table = table.withColumn("v", F.when(fine & F.col("vec_id").isNotNull(), F.col("v")))
     equal = table.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"))
     equal = materialize(equal.withColumn("size", F.size("v")), "vectors")
-    sizes = [r[0] for r in equal.select("size").distinct().limit(2).collect()]
-    if len(sizes) > 1:
-        sizes = [equal.groupBy("size").count().orderBy(F.desc("count"), "size").first()[0]]
+    sizes = sorted(r[0] for r in equal.select("size").distinct().collect())
     if not sizes:
         return table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = _block_links(equal.where(F.col("size") == sizes[0]), cosine)
+    found = reduce(DataFrame.unionByName, [_block_links(equal.where(F.col("size") == n), cosine) for n in sizes])
     found = materialize(found, "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(found, "id", "root")
