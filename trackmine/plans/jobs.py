@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import audit, calibrate, detect, gaps, overlaps, platoons as platoon_ops, profiles, replay, samples, scenes, traffic, validate, waves
+from trackmine.operators import audit, calibrate, detect, gaps, overlaps, paths, platoons as platoon_ops, profiles, replay, samples, scenes, smoothing, traffic, validate, waves
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.plans.store import read_by_recording, write_by_recording
@@ -179,6 +179,11 @@ def gap_filled_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return replay.gap_filled_tracks(clean_ops.clean_tracks(track_points(spark, folder)))
 
 
+def smoothed_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle tracks without measurement noise, in segments without gaps."""
+    return smoothing.smoothed_tracks(clean_ops.clean_tracks(track_points(spark, folder)))
+
+
 def follower_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Driver model parameters per site, fitted to car following in the peak-hour recordings."""
     clean = peak_clean(spark, folder)
@@ -585,6 +590,17 @@ def exemplars(spark: SparkSession, folder: str) -> DataFrame:
     return scenes.exemplars(_unique(spark, folder))
 
 
+def similar_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stored samples most like each exemplar."""
+    unique = _unique(spark, folder)
+    return paths.similar_samples(unique, scenes.exemplars(unique))
+
+
+def covering_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty stored samples that represent all."""
+    return paths.covering_samples(_unique(spark, folder))
+
+
 def scene_actors(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled vehicles of each sample scene at their last position."""
     return scenes.scene_actors(_unique(spark, folder))
