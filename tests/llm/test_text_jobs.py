@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,33 @@ def test_url_rules_and_reputation(spark):
     }
 
 
+def test_reputation_reaches_new_hosts_of_a_domain(spark):
+    """Made-up outcomes: one owner's hosts are bad throughout, another's under the same suffix are fine."""
+    rows = [(f"h{i}.spam.co.uk", 1) for i in range(60) for _ in range(5)] + [(f"h{i}.fine.co.uk", 0) for i in range(60) for _ in range(5)]
+    rows += [(f"w{i}.net", int(j == 0)) for i in range(40) for j in range(10)] + [("once.net", 1), (None, 1), ("null.net", None)]
+    reputation = urls.host_reputation(spark.createDataFrame(rows, "host string, bad int"))
+    hosts = ["new.spam.co.uk", "new.fine.co.uk", "other.co.uk", "once.net", "null.net", "new.org2"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", "own") for i, h in enumerate(hosts)] * 2, "page_id long, url string, bound string")
+    got = [(r.host, r.verdict) for r in urls.filter_urls(pages, reputation).orderBy("page_id").collect()]
+    assert got == [(h, "block" if "spam" in h else "allow") for h in hosts for _ in range(2)]
+    none = spark.createDataFrame([], "host string, bad int")
+    assert urls.filter_urls(pages, urls.host_reputation(none)).where("verdict = 'allow'").count() == 12
+    assert urls.filter_urls(pages.where("false"), reputation).isEmpty()
+
+
+@pytest.mark.parametrize("weight", [2, 30, 400])
+def test_prior_weight_is_recovered(spark, weight):
+    """Hosts drawn with known bad shares around those of two domains."""
+    rng = np.random.default_rng(weight)
+    n = rng.integers(1, 200, 6000)
+    mean = np.where(np.arange(6000) % 2, 0.2, 0.6)
+    k = rng.binomial(n, rng.beta(mean * weight, (1 - mean) * weight))
+    groups = spark.createDataFrame([(f"d{i % 2}", float(a), float(b)) for i, (a, b) in enumerate(zip(k, n))], "domain string, k double, n double")
+    assert urls.prior_weight(groups, "domain") == pytest.approx(weight, rel=0.2)
+    same = groups.withColumn("k", F.col("n") * 0.5)
+    assert urls.prior_weight(same, "domain") == urls.HEAVIEST
+
+
 def test_targets_and_clashing_names(spark):
     """Made-up sizes: the first source can't give its share, so the others take it over by weight."""
     sizes = {"a": 20, "b": 300, "c": 300, None: 100}

@@ -14,9 +14,10 @@ SCALE = 4
 def add_sketch(docs: DataFrame, text: str = "text", name: str = "sketch", words: int = SHINGLE_WORDS, scale: int = SCALE) -> DataFrame:
     """Adds the sorted distinct shingle hashes below 2^63 / ``scale``, and always the smallest.
 
-    Since the threshold is the same for all texts, the sketch of a union is the union of the
-    sketches, and the share of one sketch found in another estimates containment even between
-    texts of very unequal length. Equal texts have equal sketches. A text of fewer than
+    Since the threshold is the same for all texts, the share of one sketch found in another
+    estimates containment even between texts of very unequal length, and the hashes below the
+    threshold in the sketch of a union are those of the sketches. Only a short text may have
+    none; its smallest hash then tells it from other short texts. Equal texts have equal sketches. A text of fewer than
     ``words`` words is one shingle; a null or empty text, or one of white space, has an empty
     sketch. A column called ``name`` is replaced.
     """
