@@ -121,7 +121,8 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules=RULES, block_abov
     for level, name in (("host", host), ("domain", registered_domain("host")), ("suffix", public_suffix("host"))):
         own = reputation.where(F.col("level") == level).select(F.col("name").alias(f"_{level}"), F.col("bound").alias(f"_{level}_bound"))
         hosts = hosts.join(own, name == F.col(f"_{level}"), "left")
-    hosts = hosts.select("host", F.coalesce("_host_bound", "_domain_bound", "_suffix_bound").alias("bound"))
+    # stored, so that the join below can split a host with very many pages
+    hosts = materialize(hosts.select("host", F.coalesce("_host_bound", "_domain_bound", "_suffix_bound").alias("bound")), "judged-hosts")
     out = pages.join(hosts, "host", "left")
     judged = F.when(F.col("bound") > block_above, "block").otherwise("allow")
     return out.withColumns({"rule": rule, "verdict": F.coalesce(ruled, judged)})
