@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trackmine.config import CleanConfig, DetectConfig, SampleConfig
 from trackmine.functions.numeric import round_half_even
 from trackmine.operators import clean as clean_ops
-from trackmine.operators import audit, calibrate, detect, gaps, overlaps, paths, platoons as platoon_ops, profiles, replay, samples, scenes, smoothing, traffic, validate, waves
+from trackmine.operators import audit, calibrate, detect, forecast, gaps, overlaps, paths, platoons as platoon_ops, profiles, replay, samples, scenes, smoothing, traffic, validate, waves
 from trackmine.plans import batch, reports
 from trackmine.plans.stage import materialize
 from trackmine.plans.store import read_by_recording, write_by_recording
@@ -202,6 +202,11 @@ def platoons(spark: SparkSession, folder: str) -> DataFrame:
     return platoon_ops.platoons(clean, detect.car_following(clean))
 
 
+def lane_change_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each vehicle of the peak-hour recordings changes lane in the next three seconds."""
+    return forecast.forecast_lane_changes(peak_clean(spark, folder))
+
+
 def leader_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Observations whose stated leader is not the vehicle ahead."""
     return gaps.leader_audit(clean_points(spark, folder))
