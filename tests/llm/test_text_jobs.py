@@ -70,6 +70,14 @@ def test_links_of_repeated_ids(spark):
     assert sorted(map(tuple, got)) == [(3, 59, 3), (5, 58, 3), (5, 58, 5), (7, 57, 5)]
 
 
+def test_signatures_of_the_same_sets_make_one_group(spark):
+    rows = [(s, key) for s in range(50) for key in (1, 2)] + [(98, 2), (98, 3), (99, 3)]
+    groups = {}
+    for r in jaccard._shared(spark.createDataFrame(rows, "signature long, key long")).collect():
+        groups.setdefault(r.signature, []).append(r.key)
+    assert sorted(map(sorted, groups.values())) == [[1, 2], [2, 3]]
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     """Copies of one text and unlike texts share signatures; parts of 8 sets still find all links."""
     monkeypatch.setattr(jaccard, "BLOCK", 8)

@@ -64,7 +64,8 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         content = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(band))
         empty = at[1:] == at[:-1]
         out.append(content if empty.sum() > spare else content[~empty])
-    return np.concatenate(out).view(np.int64)
+    # 40 bits take less room in a shuffle, and a chance match only adds a comparison
+    return (np.concatenate(out) >> np.uint64(24)).view(np.int64)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -72,6 +73,17 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS).astype(np.uint8) & 1).tobytes()
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of every shingle, which take less room in a shuffle."""
+    return (shingles >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 5, 8), np.uint8)
+    whole[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return whole.view("<u8").ravel()
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A few rows at a time, so that no task holds the sets of a whole batch."""
     for batch in batches:
@@ -166,10 +178,16 @@ def _pairs_of(rows: pd.DataFrame, starts: np.ndarray, percent: int, forest: bool
 
 
 def _shared(signed: DataFrame) -> DataFrame:
-    """The distinct rows (signature, key) whose signature at least two keys have."""
+    """The distinct rows (signature, key) whose signature at least two keys have.
+
+    Near copies share many signatures with the same members. These become one, named by a hash of
+    its members, so that the sets are compared once. If different groups ever get one name, their
+    members are compared together, which loses no pair.
+    """
     alike = Window.partitionBy("signature")
-    met = signed.withColumns({"least": F.min("key").over(alike), "most": F.max("key").over(alike)})
-    return met.where("least <> most").select("signature", "key").distinct()
+    total = F.sum(F.xxhash64("key").bitwiseAND(F.lit(0xFFFFFFFF))).over(alike)
+    met = signed.withColumns({"least": F.min("key").over(alike), "most": F.max("key").over(alike), "total": total})
+    return met.where("least <> most").select(F.xxhash64("least", "most", "total").alias("signature"), "key").distinct()
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
@@ -245,16 +263,16 @@ def _verify(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, per
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches):
             found = [shingle_set(t, words) for t in rows["text"].to_pylist()]
-            found = [(set_key(s), s.tobytes()) for s in found if len(s)]
+            found = [(set_key(s), _packed(s)) for s in found if len(s)]
             keys, packed = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], ["key", "set"])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([_links(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([_links(_unpacked(x), _unpacked(y), percent) for x, y in zip(a, b)], dtype=bool)
 
     texts = docs.join(holders, "doc_id", "left_semi").select("text")
-    packed = materialize(texts.mapInArrow(sets, "key long, set binary").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "sets")
+    packed = texts.mapInArrow(sets, "key long, set binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
     both = pairs.join(packed.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
     both = both.join(packed.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
     return both.where(similar("set_a", "set_b")).select("a", "b")
