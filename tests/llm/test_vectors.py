@@ -29,6 +29,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert got == want | {i: (0, i, True) for i, *_ in odd}
 
 
+def test_pairs_of_blocks_copy_no_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 32)
+    points = np.random.default_rng(5).normal(size=(100, 8)).tolist()
+    rows = spark.createDataFrame([(i, p, 1) for i, p in enumerate([*points, *([x * 1.01 for x in p] for p in points)])], "id long, v array<double>, weight long")
+    found = vectors._block_links(rows, 0.95)
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+    assert {r.id for r in found.collect()} == set(range(200))
+
+
 def test_empty_table(spark):
     assert vectors.near_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()
 

@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,9 +142,9 @@ def near_vectors(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     smallest vec_id reachable by links, and kept marks one vector per component.
 
     Equal vectors are joined first and count with their number. The rest falls into cells around
-    up to 256 sampled pivots, large cells into blocks. A vector goes to every block that its
-    distance to the pivot, the cell's covering radius and the threshold allow, and each pair of
-    blocks is traversed by its cover trees. Without structure in the data nearly all pairs of
+    up to 256 sampled pivots, large cells into blocks. Blocks are stored once and read in pairs, so
+    no vector is copied to disk for its partners. Of a pair, the vectors that distance to the other
+    pivot, its cell's covering radius and the threshold allow are traversed by their cover trees. Without structure in the data nearly all pairs of
     blocks remain: the work then grows with the square of the distinct vectors.
 
     Only vectors of one length can link, so every length is searched by itself. A null or zero
@@ -191,32 +192,43 @@ def _block_links(vectors: DataFrame, cosine: float) -> DataFrame:
         radius[r["cell"]], blocks[r["cell"]] = r["far"], -(-r["n"] // BLOCK)
     first = np.r_[0, np.cumsum(blocks)]  # blocks are numbered through all cells
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        """Each vector with its tree nodes, once for every block that may hold a partner."""
-        rows = rows.reset_index(drop=True)
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        """A block as one row: its vectors with their tree nodes."""
         points = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-        rows["nodes"] = [x.tobytes() for x in rows["id"].to_numpy()[nested_nodes(points)]]
-        own = int(rows["block"].iloc[0])
-        away = np.sqrt(np.maximum(0, 2 - 2 * points @ centres.T)) <= radius + reach
-        away[:, rows["cell"].iloc[0]] = True
-        out = []
-        for cell in range(len(centres)):
-            some = rows[away[:, cell]]
-            out += [some.assign(low=min(own, b), high=max(own, b)) for b in range(first[cell], first[cell + 1])]
-        return pd.concat(out)[["low", "high", "block", "id", "weight", "unit", "nodes"]]
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-        nodes = np.frombuffer(b"".join(rows["nodes"]), np.int64).reshape(len(rows), -1)
-        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-        side = None if low == high else (rows["block"].to_numpy() == high).astype(int)
-        return PairOfBlocks(rows["id"].to_numpy(), rows["weight"].to_numpy(), points, nodes, side, cosine).result()
+        ids = rows["id"].to_numpy()
+        parts = {"ids": ids, "weights": rows["weight"].to_numpy(), "points": points, "nodes": ids[nested_nodes(points)]}
+        return pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "cell": rows["cell"].iloc[:1].to_numpy()} | {k: [v.tobytes()] for k, v in parts.items()})
+
+    def block(row: dict, side: str, other: int) -> tuple[np.ndarray, ...]:
+        """Ids, weights, points and nodes of the vectors that may have a partner in another cell."""
+        ids, weights, nodes = (np.frombuffer(row[f"{k}_{side}"], np.int64) for k in ("ids", "weights", "nodes"))
+        points = np.frombuffer(row[f"points_{side}"], np.float64).reshape(len(ids), -1)
+        near = np.sqrt(np.maximum(0, 2 - 2 * points @ centres[other])) <= radius[other] + reach
+        near |= row[f"cell_{side}"] == other
+        return ids[near], weights[near], points[near], nodes.reshape(len(ids), -1)[near]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                low = block(row, "a", row["cell_b"])
+                if row["block_a"] == row["block_b"]:
+                    found = PairOfBlocks(*low, None, cosine)
+                else:
+                    high = block(row, "b", row["cell_a"])
+                    side = np.repeat([0, 1], [len(low[0]), len(high[0])])
+                    found = PairOfBlocks(*(np.concatenate(x) for x in zip(low, high)), side, cosine)
+                yield pa.RecordBatch.from_pandas(found.result(), preserve_index=False)
 
     start = F.element_at(F.array(*[F.lit(int(x)) for x in first[:-1]]), (F.col("cell") + 1).cast("int"))
     count = F.element_at(F.array(*[F.lit(int(max(x, 1))) for x in blocks]), (F.col("cell") + 1).cast("int"))
     placed = cells.withColumn("block", (start + F.pmod(F.xxhash64("id"), count)).cast("long")).drop("far")
-    placed = placed.groupBy("block").applyInPandas(place, "low long, high long, block long, id long, weight long, unit binary, nodes binary")
-    return placed.groupBy("low", "high").applyInPandas(meet, "id long, links long, root long")
+    packed = placed.groupBy("block").applyInPandas(pack, "block long, cell long, ids binary, weights binary, points binary, nodes binary")
+    packed = materialize(packed, "blocks")
+    a, b = (packed.select([F.col(c).alias(f"{c}_{side}") for c in packed.columns]) for side in "ab")
+    # every pair once, and as many with the greater block on the left as on the right
+    once = F.when((F.col("block_a") + F.col("block_b")) % 2 == 0, F.col("block_a") <= F.col("block_b")).otherwise(F.col("block_a") > F.col("block_b"))
+    return a.join(b, once).mapInArrow(meet, "id long, links long, root long")
 
 
 def embedding_classes(spark, folder: str) -> DataFrame:
