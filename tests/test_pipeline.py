@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -148,6 +149,14 @@ def test_rerun_without_events_leaves_none(spark, platoons, out_dir):
         assert {r.recording_id for r in df.select("recording_id").distinct().collect()} == {2}
 
 
+def test_files_of_many_small_recordings_are_written_by_several_tasks(spark, out_dir):
+    events = spark.range(400).selectExpr("id % 40 as recording_id", "'lane_cutin' as scenario_type", "id as ego_id")
+    detect.write_events(events, f"{out_dir}/events")
+    files = glob.glob(f"{out_dir}/events/scenario_type=lane_cutin/recording_id=[0-9]*/part-*")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 4
+    assert read_event_tables(spark, f"{out_dir}/events").count() == 400
+
+
 @pytest.mark.parametrize("name", ["sink_samples", "event_table_scan", "scenario_run", "scenario_run_fixed", "incremental_samples"])
 def test_stored_stages_without_detections(spark, data_root, name):
     """Recordings too small for any event give typed tables."""

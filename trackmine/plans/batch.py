@@ -130,7 +130,7 @@ def run_batch(
     detect.write_events(events, run_path(out, "events", run))
     sample_df = materialize(cut_samples(clean, events, cfg, windower))
     stored = sink_form(sample_df, ingested_at or utc_stamp())
-    write_by_recording(stored, run_path(out, "samples", run))
+    write_by_recording(stored, run_path(out, "samples", run), small=True)
     # last, as it makes this run the one that readers see
     summarize(recs, clean, events, sample_df).write.parquet(run_path(out, "summary", run))
     return read_summary(spark, out).join(recs, "recording_id", "left_semi").select(*SUMMARY_COLUMNS)

@@ -27,17 +27,20 @@ def run_path(out_dir: str, stage: str, run: str) -> str:
     return f"{out_dir.rstrip('/')}/{stage}/{RUN}={run}"
 
 
-def write_by_recording(df: DataFrame, path: str, order: list[str] | None = None, above: dict[str, list[str]] | None = None) -> None:
+def write_by_recording(df: DataFrame, path: str, order: list[str] | None = None, above: dict[str, list[str]] | None = None, small: bool = False) -> None:
     """Store ``df`` in one folder per recording below ``path``, which should be new.
 
     A recording's rows are gathered first, so its number of files follows its size; adaptive
-    execution splits large recordings. ``above`` names an outer partition column and its
+    execution splits large recordings. With ``small``, for stages of few rows a recording, the
+    recordings are dealt to all shuffle partitions: there the number of files, not their size, takes
+    the time, and adaptive execution would let one task write them all. ``above`` names an outer partition column and its
     values. Every value, or the table, also gets a typed file without rows, so an empty result
     reads back as an empty table.
     """
     outer = next(iter(above)) if above else None
     keys = [*([outer] if outer else []), "recording_id"]
-    rows = df.hint("rebalance", *keys)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(parts, *keys) if small else df.hint("rebalance", *keys)
     if order:
         rows = rows.sortWithinPartitions(*keys, *order)
     rows.write.mode("append").partitionBy(*keys).parquet(path)
